@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
@@ -162,3 +163,66 @@ def score_linear(df: DataFrame, coefficients: Sequence[tuple[float, int, float]]
 
 def coefficient_frame(spark: SparkSession, rows: Sequence[tuple[float, int, float]]) -> DataFrame:
     return spark.createDataFrame(list(rows), "label double, feature int, weight double")
+
+
+# The intercept is the weight of a constant feature of this value, regularized like the others.
+BIAS_FEATURE = 0.1
+
+
+def _margins(feats: DataFrame, weights: DataFrame, bias: float, id_col: str) -> DataFrame:
+    """``w · x + b`` per example from long-format features ``<id_col>, bucket, value``."""
+    return (feats.join(F.broadcast(weights), "bucket", "left")
+            .groupBy(id_col).agg(F.sum(F.col("value") * F.coalesce("w", F.lit(0.0))).alias("m"))
+            .withColumn("m", F.col("m") + F.lit(bias * BIAS_FEATURE)))
+
+
+def train_minibatch_hinge(spark: SparkSession, feats: DataFrame, examples: DataFrame, test_ids: DataFrame,
+                          id_col: str = "newid", reg: float = 1e-4, n_buckets: int = 2**18) -> list[dict]:
+    """Train one linear hinge-loss model batch by batch (Pegasos steps) and score a held-out set.
+
+    ``feats`` holds hashed features ``<id_col>, bucket, value`` of all examples; ``examples``
+    holds ``<id_col>, label (0/1), batch_id`` (null batch for held-out rows); ``test_ids`` lists
+    the held-out examples. The weights live in a bounded table of at most ``n_buckets`` rows
+    that is broadcast into each batch's join; each batch is one gradient aggregation by bucket.
+    Empty batches are skipped. Returns one history row per trained batch.
+    """
+    w = np.zeros(n_buckets)
+    bias = 0.0
+    y = (F.col("label") * 2 - 1).cast("double")
+    test = test_ids.join(examples.select(id_col, y.alias("y")), id_col).persist()
+    test_feats = feats.join(test.select(id_col), id_col).persist()
+    n_test = test.count()
+    n_test_pos = test.where(F.col("y") > 0).count()
+    train = examples.where(F.col("batch_id").isNotNull()).select(id_col, "batch_id", y.alias("y")).persist()
+    sizes = {r["batch_id"]: (r["n"], r["pos"]) for r in
+             train.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"),
+                                           F.sum((F.col("y") > 0).cast("int")).alias("pos")).collect()}
+    history, seen, seen_pos = [], 0, 0
+    for t, batch_id in enumerate(sorted(sizes), start=1):
+        n_b, pos_b = sizes[batch_id]
+        nz = np.nonzero(w)[0]
+        weights = spark.createDataFrame([(int(i), float(w[i])) for i in nz], "bucket int, w double")
+        members = train.where(F.col("batch_id") == batch_id)
+        bf = feats.join(members, id_col)
+        margins = _margins(bf.select(id_col, "bucket", "value"), weights, bias, id_col)
+        violators = members.join(margins, id_col, "left").where(
+            F.col("y") * F.coalesce("m", F.lit(bias * BIAS_FEATURE)) < 1).select(id_col, "y")
+        grad = (bf.join(violators.select(id_col), id_col)
+                .groupBy("bucket").agg(F.sum(F.col("value") * F.col("y")).alias("g")).collect())
+        n_viol_y = violators.agg(F.sum("y")).first()[0] or 0.0
+        eta = 1.0 / (reg * t)
+        w *= (1.0 - eta * reg)
+        for r in grad:
+            w[int(r["bucket"])] += eta * float(r["g"]) / n_b
+        bias = bias * (1.0 - eta * reg) + eta * float(n_viol_y) * BIAS_FEATURE / n_b
+        seen += n_b
+        seen_pos += pos_b
+        nz = np.nonzero(w)[0]
+        weights = spark.createDataFrame([(int(i), float(w[i])) for i in nz], "bucket int, w double")
+        tm = _margins(test_feats, weights, bias, id_col)
+        acc = (test.join(tm, id_col, "left")
+               .agg(F.avg(((F.coalesce("m", F.lit(bias * BIAS_FEATURE)) > 0).cast("double") * 2 - 1 == F.col("y"))
+                          .cast("double"))).first()[0])
+        history.append({"batch_id": int(batch_id), "n_train": seen, "n_train_positive": seen_pos,
+                        "n_test": n_test, "n_test_positive": n_test_pos, "accuracy": float(acc or 0.0)})
+    return history

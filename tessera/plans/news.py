@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as T
+from tessera.operators.classify import train_minibatch_hinge
 from tessera.operators.relational import dense_index
 from tessera.sources.records import news_stories as parse_news
 from tessera.sources.tables import load_table
@@ -158,3 +159,23 @@ def hashed_text_features(spark: SparkSession, folder: str, n_buckets: int = HASH
     labelled = news_story_labels(spark, folder)
     counts = T.hashed_counts(labelled, "newid", T.word_tokens(F.col("text")), n_buckets)
     return T.unit_scale(counts, "newid").select("newid", "bucket", "value")
+
+
+def news_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDOUT_SIZE,
+                          batch_size: int = BATCH_SIZE, n_buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Held-out accuracy of an acq classifier after each training batch of ``batch_size`` stories.
+
+    Stories are hashed into ``n_buckets`` unit-length word counts; one linear hinge-loss model
+    is updated with each non-empty batch in reading order and scored on the first ``holdout``
+    stories after every update.
+    """
+    examples = NewsCorpus(spark, folder).labelled(holdout, batch_size).persist()
+    counts = T.hashed_counts(examples, "newid", T.word_tokens(F.col("text")), n_buckets)
+    feats = T.unit_scale(counts, "newid").persist()
+    test_ids = examples.where(F.col("split") == "test").select("newid")
+    history = train_minibatch_hinge(spark, feats, examples.select("newid", "label", "batch_id"), test_ids,
+                                    n_buckets=n_buckets)
+    schema = ("batch_id int, n_train bigint, n_train_positive bigint, n_test bigint, "
+              "n_test_positive bigint, accuracy double")
+    cols = ["batch_id", "n_train", "n_train_positive", "n_test", "n_test_positive", "accuracy"]
+    return spark.createDataFrame([tuple(h[c] for c in cols) for h in history], schema)
