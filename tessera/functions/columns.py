@@ -18,6 +18,11 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A numeric character reference, decimal or hexadecimal.
 NUMERIC_ENTITY_PATTERN = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
 
+# Whitespace characters, spelled out so every engine agrees: ASCII tab to carriage return, the
+# four information separators, space, next line, no-break space and the Unicode space separators.
+WHITESPACE_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -98,8 +103,8 @@ def decode_entities(c: str | Column) -> Column:
 
 
 def collapse_whitespace(c: str | Column) -> Column:
-    """Every run of whitespace becomes one space; nothing is trimmed."""
-    return F.regexp_replace(_col(c), r"(?U)\s+", " ")
+    """Every run of whitespace (see ``WHITESPACE_CLASS``) becomes one space; nothing is trimmed."""
+    return F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")
 
 
 def sum_array(arr: Column) -> Column:

@@ -226,3 +226,155 @@ def train_minibatch_hinge(spark: SparkSession, feats: DataFrame, examples: DataF
         history.append({"batch_id": int(batch_id), "n_train": seen, "n_train_positive": seen_pos,
                         "n_test": n_test, "n_test_positive": n_test_pos, "accuracy": float(acc or 0.0)})
     return history
+
+
+def _sum_partials(partials: DataFrame) -> dict[tuple[int, float], np.ndarray]:
+    """Sum per-partition partial arrays by (group, class) on the executors; return the totals.
+
+    The result has one array per (group, class): a bounded model-sized payload.
+    """
+    def add(pdf):
+        total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
+        return pdf.iloc[:1][["grp", "cls"]].assign(vals=[total.tolist()])
+    summed = partials.groupBy("grp", "cls").applyInPandas(add, "grp int, cls double, vals array<double>")
+    return {(int(r["grp"]), float(r["cls"])): np.asarray(r["vals"]) for r in summed.collect()}
+
+
+def fit_ovr_linear_svms(df: DataFrame, group_col: str, reg: float = 0.01, max_iter: int = 25,
+                        tol: float = 1e-6, features: str = "features") -> dict[int, list[tuple[float, int, float]]]:
+    """One-vs-rest linear SVMs (squared hinge loss, L2 penalty) for every group of ``df`` at once.
+
+    For each group (a shard) and each class present in it, minimizes
+    ``reg/2·|w|² + mean(max(0, 1 - y·(w·z + b))²)`` over standardized features ``z`` with
+    Newton's method. Each iteration is one distributed pass over the rows (``mapInPandas``
+    emits per-partition gradient and Hessian sums for every model, summed per model on the
+    executors) plus one pass scoring a few step lengths. Coefficients are returned in the
+    original feature scale, with the intercept as feature -1.
+    """
+    rows = df.select(F.col(group_col).cast("int").alias("grp"), F.col("label").cast("double").alias("label"),
+                     features).persist()
+    out_schema = "grp int, cls double, vals array<double>"
+
+    def stats_pass(batches):
+        import pandas as pd
+        acc: dict = {}
+        for pdf in batches:
+            for g, part in pdf.groupby("grp"):
+                x = np.stack(part[features].to_numpy())
+                for c, cnt in part["label"].value_counts().items():
+                    acc.setdefault((g, -1.0), np.zeros(2 * x.shape[1] + 1))
+                    acc.setdefault((g, float(c)), np.zeros(1))[0] += cnt
+                acc[(g, -1.0)] += np.concatenate([x.sum(0), (x * x).sum(0), [len(x)]])
+        if acc:
+            yield pd.DataFrame([{"grp": int(g), "cls": float(c), "vals": v.tolist()} for (g, c), v in acc.items()])
+
+    stats = _sum_partials(rows.mapInPandas(stats_pass, out_schema))
+    groups = sorted({g for g, _ in stats})
+    scale = {}
+    classes = {}
+    for g in groups:
+        v = stats[(g, -1.0)]
+        d = (len(v) - 1) // 2
+        n = v[-1]
+        mean = v[:d] / n
+        sd = np.sqrt(np.maximum(v[d:2 * d] / n - mean * mean, 0.0))
+        scale[g] = (mean, np.where(sd > 0, sd, 1.0), sd > 0, n)
+        classes[g] = sorted(c for gg, c in stats if gg == g and c >= 0)
+    dim = len(next(iter(scale.values()))[0]) + 1
+    theta = {(g, c): np.zeros(dim) for g in groups for c in classes[g]}
+
+    def standardized(part, g):
+        mean, sd, keep, _ = scale[g]
+        z = (np.stack(part[features].to_numpy()) - mean) / sd * keep
+        return np.hstack([z, np.ones((len(z), 1))])
+
+    def newton_pass(batches, th=None):
+        import pandas as pd
+        acc: dict = {}
+        for pdf in batches:
+            for g, part in pdf.groupby("grp"):
+                z = standardized(part, g)
+                lab = part["label"].to_numpy()
+                for c in classes[g]:
+                    if (g, c) not in th:
+                        continue
+                    y = np.where(lab == c, 1.0, -1.0)
+                    m = y * (z @ th[(g, c)])
+                    a = m < 1
+                    r = 1.0 - m[a]
+                    za = z[a]
+                    grad = -2.0 * za.T @ (y[a] * r)
+                    hess = 2.0 * za.T @ za
+                    vals = np.concatenate([grad, hess.ravel(), [np.sum(r * r)]])
+                    acc[(g, c)] = acc.get((g, c), 0) + vals
+        if acc:
+            yield pd.DataFrame([{"grp": int(g), "cls": float(c), "vals": v.tolist()} for (g, c), v in acc.items()])
+
+    steps = np.array([1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.0])
+
+    def search_pass(batches, th=None, dirs=None):
+        import pandas as pd
+        acc: dict = {}
+        for pdf in batches:
+            for g, part in pdf.groupby("grp"):
+                z = standardized(part, g)
+                lab = part["label"].to_numpy()
+                for c in classes[g]:
+                    if (g, c) not in dirs:
+                        continue
+                    y = np.where(lab == c, 1.0, -1.0)
+                    m0 = y * (z @ th[(g, c)])
+                    dm = y * (z @ dirs[(g, c)])
+                    losses = [np.sum(np.maximum(0.0, 1.0 - m0 - t * dm) ** 2) for t in steps]
+                    acc[(g, c)] = acc.get((g, c), 0) + np.array(losses)
+        if acc:
+            yield pd.DataFrame([{"grp": int(g), "cls": float(c), "vals": v.tolist()} for (g, c), v in acc.items()])
+
+    penalty = np.ones(dim)
+    penalty[-1] = 0.0
+    active = set(theta)
+    for _ in range(max_iter):
+        if not active:
+            break
+        th = {key: theta[key] for key in active}
+        sums = _sum_partials(rows.mapInPandas(lambda it, th=th: newton_pass(it, th), out_schema))
+        dirs, expect = {}, {}
+        for key in list(active):
+            g, _c = key
+            n = scale[g][3]
+            vals = sums.get(key, np.zeros(dim + dim * dim + 1))
+            grad = reg * penalty * theta[key] + vals[:dim] / n
+            hess = np.diag(reg * penalty + 1e-10) + vals[dim:dim + dim * dim].reshape(dim, dim) / n
+            if np.linalg.norm(grad) < tol:
+                active.discard(key)
+                continue
+            dirs[key] = -np.linalg.solve(hess, grad)
+            expect[key] = (reg / 2 * np.sum(penalty * theta[key] ** 2) + vals[-1] / n, float(grad @ dirs[key]))
+        if not dirs:
+            break
+        losses = _sum_partials(rows.mapInPandas(lambda it, th=th, d=dirs: search_pass(it, th, d), out_schema))
+        for key, d in dirs.items():
+            g, _c = key
+            n = scale[g][3]
+            f0, slope = expect[key]
+            chosen = 0.0
+            for t, loss in zip(steps, losses[key]):
+                cand = theta[key] + t * d
+                f = reg / 2 * np.sum(penalty * cand ** 2) + loss / n
+                if t > 0 and f <= f0 + 1e-4 * t * slope:
+                    chosen = t
+                    break
+            if chosen == 0.0:
+                active.discard(key)
+                continue
+            theta[key] = theta[key] + chosen * d
+            if chosen * np.linalg.norm(d) < tol:
+                active.discard(key)
+    rows.unpersist()
+    result: dict[int, list[tuple[float, int, float]]] = {}
+    for (g, c), th in theta.items():
+        mean, sd, keep, _ = scale[g]
+        w = th[:-1] / sd * keep
+        b = th[-1] - float(np.sum(w * mean))
+        result.setdefault(g, []).extend([(c, j, float(x)) for j, x in enumerate(w)] + [(c, -1, float(b))])
+    return result

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 
 
 class ConvergenceError(RuntimeError):
@@ -32,22 +32,24 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("id")).agg(F.sum("n").alias("in_degree"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _cut(df: DataFrame, name: str = "graph-round") -> DataFrame:
+    return materialize(df, name)
 
 
 def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter: int = 500,
-             partitions: int | None = None, checkpoint_every: int = 5) -> DataFrame:
+             partitions: int | None = None, rounds_per_check: int = 4) -> DataFrame:
     """Unnormalized PageRank: ``id, rank``.
 
     ``edges`` holds ``src, dst, n`` (``n`` parallel edges). Every vertex starts at ``reset`` and
     each round sets ``r(v) = reset + (1 - reset) · Σ r(u) · n(u, v) / outdeg(u)``; rank reaching
-    a vertex without out-edges is lost. Rounds stop when no rank moves by more than ``tol``.
-
-    The weighted edge table is hash-partitioned by ``src`` once and cached; ranks are kept
-    partitioned by ``id`` with the same partition count, so the per-round join does not move the
-    edges. Contributions are summed map-side before their shuffle by ``dst``.
+    a vertex without out-edges is lost. Rounds stop once no rank moved by more than ``tol`` in
+    the last round (checked every ``rounds_per_check`` rounds, so up to that many - 1 extra
+    rounds run, which only brings the ranks closer to the fixed point).
+
+    Only vertices with in-edges carry a rank row; all others stay at ``reset``. The weighted
+    edge table is hash-partitioned by ``src`` once and cached, and ranks come out of the
+    aggregation hash-partitioned by vertex with the same partition count, so each round has a
+    single shuffle: the contributions, summed map-side, moving to their target vertex.
     """
     spark = edges.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,23 +57,31 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
     weighted = (edges.join(outdeg, "src")
                 .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"))
                 .repartition(parts, "src").persist())
-    vertices = edge_vertices(edges).repartition(parts, "id").persist()
-    ranks = _cut(vertices.select("id", F.lit(reset).alias("rank")))
-    previous = None
+    base = F.lit(reset)
+
+    def step(ranks: DataFrame) -> DataFrame:
+        contribs = (weighted.join(ranks.withColumnRenamed("id", "src"), "src", "left")
+                    .groupBy("dst").agg(F.sum(F.coalesce("rank", base) * F.col("w")).alias("s")))
+        return contribs.select(F.col("dst").alias("id"), (base + F.lit(1.0 - reset) * F.col("s")).alias("rank"))
+
+    ranks = spark.createDataFrame([], "id string, rank double")
+    ranks = ranks.select(F.col("id").cast(edges.schema["src"].dataType), "rank")
+    done = 0
     try:
-        for round_no in range(1, max_iter + 1):
-            contribs = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
-                        .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-            new = (vertices.join(contribs, vertices.id == contribs.dst, "left")
-                   .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank")))
-            new = _cut(new) if round_no % checkpoint_every == 0 else new.persist()
-            delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            if previous is not None:
-                previous.unpersist()
-            previous, ranks = ranks, new
+        while done < max_iter:
+            for _ in range(rounds_per_check - 1):
+                ranks = step(ranks)
+            last = step(ranks)
+            done += rounds_per_check
+            paired = (last.join(ranks.withColumnRenamed("rank", "old"), "id", "full")
+                      .select("id", F.coalesce("rank", base).alias("rank"), F.coalesce("old", base).alias("old")))
+            paired = _cut(paired)
+            delta = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            ranks = paired.select("id", "rank")
             if delta is None or delta <= tol:
-                return ranks
+                vertices = edge_vertices(edges)
+                return (vertices.join(ranks, "id", "left")
+                        .select("id", F.coalesce("rank", base).alias("rank")))
         raise ConvergenceError(f"PageRank did not settle within {max_iter} rounds")
     finally:
         weighted.unpersist()

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 # Rows a lookup table may hold before we stop hinting a broadcast and let the planner shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -47,10 +49,11 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], idx_col: str = "id
                 partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without funnelling them through one task.
 
-    Rows are range-partitioned and sorted on ``order``; each partition counts its rows, a tiny
-    table of per-partition offsets is broadcast back, and every row adds its local position to
-    its partition's offset. ``order`` must be a total order (unique keys) so that a recomputed
-    partition gets the same numbers.
+    Rows are range-partitioned and sorted on ``order`` and tagged with their partition and
+    local position; the tagged rows are written once to the checkpoint folder, so the counts
+    and the rows come from the same copy. Each partition counts its rows, a tiny table of
+    per-partition offsets is broadcast back, and every row adds its local position to its
+    partition's offset. ``order`` should be a total order (unique keys).
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,6 +62,7 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], idx_col: str = "id
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
+    ranged = materialize(ranged, "dense-index")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

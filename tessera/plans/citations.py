@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators.relational import ranked_counts, top_k
-from tessera.session import checkpoint_dir
+from tessera.session import materialize
 from tessera.sources.records import citation_topics
 from tessera.sources.tables import load_table
 
@@ -103,11 +103,10 @@ def citation_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """A unique 64-bit id per record (not contiguous), fixed once the ids are computed.
 
     ``monotonically_increasing_id`` is unique but depends on partitioning, so the result is
-    written to the checkpoint folder before use: every later read sees the same ids.
+    written once to the checkpoint folder: every later read sees the same ids.
     """
-    checkpoint_dir(spark)
     records = load_table(spark, folder, "citations_xml").select("byte_pos")
-    return records.withColumn("row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return materialize(records.withColumn("row_id", F.monotonically_increasing_id()), "citation-row-ids")
 
 
 # DuckDB reference SQL over the raw tables (registered as views under their table names).

@@ -179,3 +179,99 @@ def news_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDO
               "n_test_positive bigint, accuracy double")
     cols = ["batch_id", "n_train", "n_train_positive", "n_test", "n_test_positive", "accuracy"]
     return spark.createDataFrame([tuple(h[c] for c in cols) for h in history], schema)
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their table names).
+_ENTITY = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
+_WS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
+
+
+def _sql_decode(x: str) -> str:
+    numeric = (f"array_to_string(list_transform(list_zip(regexp_split_to_array({x}, '{_ENTITY}'), "
+               f"list_append(list_transform(regexp_extract_all({x}, '{_ENTITY}', 1), lambda g: "
+               f"chr(CASE WHEN lower(left(g, 1)) = 'x' THEN CAST('0x' || substr(g, 2) AS INTEGER) "
+               f"ELSE CAST(g AS INTEGER) END)), '')), lambda z: z[1] || z[2]), '')")
+    out = numeric
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        out = f"replace({out}, '{ent}', '{ch}')"
+    return out
+
+
+NEWS_STORIES_SQL = rf"""
+SELECT path, newid, {_sql_decode('t')} AS title,
+       regexp_replace({_sql_decode('b')}, '{_WS}', ' ', 'g') AS body,
+       list_transform(d, lambda x: {_sql_decode('x')}) AS topics
+FROM (SELECT path, pos, TRY_CAST(regexp_extract(story, '<REUTERS\b[^>]*\bNEWID="([0-9]+)"', 1) AS BIGINT) AS newid,
+             regexp_extract(story, '(?s)<TITLE>(.*?)</TITLE>', 1) AS t,
+             regexp_extract(story, '(?s)<BODY>(.*?)</BODY>', 1) AS b,
+             regexp_extract_all(regexp_extract(story, '(?s)<TOPICS>(.*?)</TOPICS>', 1), '(?s)<D>(.*?)</D>', 1) AS d
+      FROM (SELECT path, unnest(l) AS story, unnest(range(len(l))) AS pos
+            FROM (SELECT path, regexp_extract_all(content, '(?s)<REUTERS\b[^>]*>.*?</REUTERS>') AS l
+                  FROM news_sgml WHERE suffix(path, '.sgm'))))
+"""
+
+_STORY_ORDER_SQL = rf"""
+SELECT path, pos, newid, title, body, topics, row_number() OVER (ORDER BY path, pos) - 1 AS idx
+FROM ({NEWS_STORIES_SQL.replace("SELECT path, newid,", "SELECT path, pos, newid,", 1)})
+"""
+
+STORY_TERMS_SQL = rf"""
+WITH tok AS (SELECT newid, unnest(l) AS token, unnest(range(len(l))) AS pos
+             FROM (SELECT newid, regexp_extract_all(body, '\p{{L}}+') AS l FROM ({NEWS_STORIES_SQL}))),
+     lem AS (SELECT t.newid, CAST(t.pos AS INTEGER) AS pos, coalesce(x.lemma, lower(t.token)) AS term
+             FROM tok t LEFT JOIN lemma_lexicon x ON x.form = lower(t.token))
+SELECT newid, pos, term FROM lem
+WHERE length(term) >= 3 AND regexp_full_match(term, '\p{{L}}+')
+  AND term NOT IN (SELECT DISTINCT lower(trim(word)) FROM stopwords)
+"""
+
+TERM_FREQUENCIES_SQL = f"""
+SELECT newid, term, count(*) AS n FROM ({STORY_TERMS_SQL}) GROUP BY newid, term
+"""
+
+DOCUMENT_FREQUENCIES_SQL = f"""
+SELECT term, count(*) AS df FROM ({TERM_FREQUENCIES_SQL}) GROUP BY term
+"""
+
+TERM_VOCABULARY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY df DESC, term) - 1 AS INTEGER) AS term_id, term, df
+FROM ({DOCUMENT_FREQUENCIES_SQL}) ORDER BY df DESC, term LIMIT 50000
+"""
+
+INVERSE_DOCUMENT_FREQUENCY_SQL = f"""
+SELECT term_id, term, df, ln((SELECT count(*) FROM ({NEWS_STORIES_SQL})) / df) AS idf
+FROM ({TERM_VOCABULARY_SQL})
+"""
+
+TFIDF_WEIGHTS_SQL = f"""
+WITH tf AS ({TERM_FREQUENCIES_SQL}),
+     tot AS (SELECT newid, sum(n) AS total FROM tf GROUP BY newid)
+SELECT tf.newid, v.term_id, tf.term, v.idf * tf.n / tot.total AS weight
+FROM tf JOIN tot USING (newid) JOIN ({INVERSE_DOCUMENT_FREQUENCY_SQL}) v ON v.term = tf.term
+"""
+
+TOP_TERMS_PER_STORY_SQL = f"""
+SELECT newid, CAST(rank AS INTEGER) AS rank, term, weight
+FROM (SELECT newid, term, weight,
+             row_number() OVER (PARTITION BY newid ORDER BY round(weight, 9) DESC, term) AS rank
+      FROM ({TFIDF_WEIGHTS_SQL}))
+WHERE rank <= 5
+"""
+
+NEWS_STORY_LABELS_SQL = f"""
+SELECT newid, title || chr(10) || chr(10) || body AS text, CAST(list_contains(topics, 'acq') AS INTEGER) AS label
+FROM ({NEWS_STORIES_SQL}) WHERE len(topics) > 0
+"""
+
+NEWS_HOLDOUT_SPLIT_SQL = f"""
+SELECT CASE WHEN idx < 1000 THEN 'test' ELSE 'train' END AS split, count(*) AS n_stories,
+       CAST(sum(CAST(list_contains(topics, 'acq') AS INTEGER)) AS BIGINT) AS n_positive
+FROM ({_STORY_ORDER_SQL}) WHERE len(topics) > 0 GROUP BY 1
+"""
+
+NEWS_MINIBATCHES_SQL = f"""
+SELECT CAST(floor((idx - 1000) / 100) AS INTEGER) AS batch_id, count(*) AS n_stories,
+       CAST(sum(CAST(list_contains(topics, 'acq') AS INTEGER)) AS BIGINT) AS n_positive
+FROM ({_STORY_ORDER_SQL}) WHERE len(topics) > 0 AND idx >= 1000 GROUP BY 1
+"""

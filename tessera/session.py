@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -58,3 +58,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path below the checkpoint folder for one run's output."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "tessera", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives lost executors (the data is on
+    shared storage), and computes the plan only once.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -121,7 +121,7 @@ def news_stories(files: DataFrame, suffix: str = ".sgm") -> DataFrame:
     return stories.select(
         "path",
         F.col("pos").cast("int").alias("pos"),
-        F.regexp_extract("story", r'<REUTERS\b[^>]*\bNEWID="([0-9]+)"', 1).cast("bigint").alias("newid"),
+        F.regexp_extract("story", r'<REUTERS\b[^>]*\bNEWID="([0-9]+)"', 1).try_cast("bigint").alias("newid"),
         decode_entities(_tag_text(F.col("story"), "TITLE")).alias("title"),
         collapse_whitespace(decode_entities(_tag_text(F.col("story"), "BODY"))).alias("body"),
         F.transform(F.regexp_extract_all(topics_block, F.lit(r"(?s)<D>(.*?)</D>"), 1),
