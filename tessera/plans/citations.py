@@ -120,3 +120,33 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, topic) AS INTEGER) AS pos, topic
 FROM (SELECT topic, count(*) AS n FROM t GROUP BY topic)
 ORDER BY n DESC, topic LIMIT 10
 """
+
+_DESCRIPTOR_SQL = r"""
+list_transform(regexp_extract_all(xml, '<DescriptorName\b[^>]*\bMajorTopicYN="Y"[^>]*>([^<]*)</DescriptorName>', 1),
+               lambda t: replace(replace(replace(replace(replace(t, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
+                                         '&apos;', ''''), '&amp;', '&'))
+"""
+
+MAJOR_TOPICS_SQL = f"""
+SELECT byte_pos, pmid, topics
+FROM (SELECT byte_pos, TRY_CAST(regexp_extract(xml, '<PMID[^>]*>\\s*([0-9]+)\\s*</PMID>', 1) AS BIGINT) AS pmid,
+             {_DESCRIPTOR_SQL} AS topics FROM citations_xml)
+WHERE len(topics) > 0
+"""
+
+TOPIC_COOCCURRENCE_COUNTS_SQL = f"""
+WITH r AS (SELECT byte_pos, list_sort(list_distinct(topics)) AS t FROM ({MAJOR_TOPICS_SQL})),
+     e AS (SELECT byte_pos, unnest(t) AS topic, unnest(range(len(t))) AS i FROM r)
+SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS n
+FROM e a JOIN e b ON a.byte_pos = b.byte_pos AND a.i < b.i
+GROUP BY a.topic, b.topic
+"""
+
+TOPIC_COOCCURRENCE_GRAPH_SQL = f"""
+WITH c AS ({TOPIC_COOCCURRENCE_COUNTS_SQL}),
+     t AS (SELECT DISTINCT unnest(topics) AS topic FROM ({MAJOR_TOPICS_SQL}))
+SELECT topic_a, topic_b, n AS weight FROM c
+UNION ALL
+SELECT topic, NULL, NULL FROM t
+WHERE topic NOT IN (SELECT topic_a FROM c UNION SELECT topic_b FROM c)
+"""

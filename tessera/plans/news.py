@@ -275,3 +275,12 @@ SELECT CAST(floor((idx - 1000) / 100) AS INTEGER) AS batch_id, count(*) AS n_sto
        CAST(sum(CAST(list_contains(topics, 'acq') AS INTEGER)) AS BIGINT) AS n_positive
 FROM ({_STORY_ORDER_SQL}) WHERE len(topics) > 0 AND idx >= 1000 GROUP BY 1
 """
+
+DOCUMENT_TERM_VECTORS_SQL = f"""
+WITH w AS ({TFIDF_WEIGHTS_SQL}),
+     g AS (SELECT newid, list(term_id ORDER BY term_id) AS term_ids, list(weight ORDER BY term_id) AS weights
+           FROM w GROUP BY newid)
+SELECT s.newid, CAST((SELECT count(*) FROM ({TERM_VOCABULARY_SQL})) AS INTEGER) AS size,
+       coalesce(g.term_ids, CAST([] AS INTEGER[])) AS term_ids, coalesce(g.weights, CAST([] AS DOUBLE[])) AS weights
+FROM ({NEWS_STORIES_SQL}) s LEFT JOIN g USING (newid)
+"""

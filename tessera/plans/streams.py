@@ -144,3 +144,18 @@ SELECT window_start, window_start + INTERVAL 3 SECOND AS window_end, count(*) AS
                    lambda acc, x: CASE WHEN x % 2 = 0 THEN acc + x ELSE x END) AS result
 FROM ({_WINDOWED_VALUES_SQL}) GROUP BY window_start
 """
+
+STREAM_TOKENS_SQL = """
+SELECT seq, CAST(pos AS INTEGER) AS pos, token
+FROM (SELECT seq, unnest(f) AS token, unnest(range(len(f))) AS pos
+      FROM (SELECT seq, string_split(regexp_replace(line, ' +$', ''), ' ') AS f FROM stream_lines
+            WHERE port = 7777 AND regexp_replace(line, ' +$', '') <> ''))
+"""
+
+STREAM_UNION_SCALED_SQL = f"""
+SELECT port, seq, CAST(v AS INTEGER) AS n, v * 8 AS scaled
+FROM (SELECT 7777 AS port, seq, token AS item FROM ({STREAM_TOKENS_SQL})
+      UNION ALL SELECT port, seq, line AS item FROM stream_lines WHERE port = 9999) i,
+     LATERAL (SELECT CASE WHEN regexp_matches(item, '^[+-]?[0-9]+$') THEN TRY_CAST(item AS BIGINT) END AS v)
+WHERE v BETWEEN -2147483648 AND 2147483647
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import citations, conn, cover, links, mail, news, ratings, streams
+from tessera.plans import citations, conn, cover, links, mail, news, people, ratings, streams, wiki
 
 from .compare import assert_same_rows
 
@@ -59,3 +59,23 @@ NEWS_CASES = [
 @pytest.mark.parametrize("query,sql", NEWS_CASES, ids=[q.__name__ for q, _ in NEWS_CASES])
 def test_news_matches_duckdb(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
+
+
+MORE_CASES = [
+    (citations.major_topics, citations.MAJOR_TOPICS_SQL),
+    (citations.topic_cooccurrence_counts, citations.TOPIC_COOCCURRENCE_COUNTS_SQL),
+    (citations.topic_cooccurrence_graph, citations.TOPIC_COOCCURRENCE_GRAPH_SQL),
+    (conn.conn_normalized_features, conn.CONN_NORMALIZED_FEATURES_SQL),
+    (streams.stream_tokens, streams.STREAM_TOKENS_SQL),
+    (streams.stream_union_scaled, streams.STREAM_UNION_SCALED_SQL),
+    (people.people_preview, people.PEOPLE_PREVIEW_SQL),
+    (people.people_json_query, people.PEOPLE_JSON_QUERY_SQL),
+    (wiki.wiki_page_records, wiki.WIKI_PAGE_RECORDS_SQL),
+    (links.property_graph_default_vertex, links.PROPERTY_GRAPH_DEFAULT_VERTEX_SQL),
+    (news.document_term_vectors, news.DOCUMENT_TERM_VECTORS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=[q.__name__ for q, _ in MORE_CASES])
+def test_more_match_duckdb(spark, sf001, query, sql):
+    assert_same_rows(query(spark, sf001), sf001, sql)
