@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import bounded_broadcast, top_n_per_group
+from tessera.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast, top_n_per_group
 
 # Lexicons and stop lists are small, fixed tables; beyond this they are shuffle-joined instead.
 LEXICON_ROW_LIMIT = 5_000_000
@@ -69,10 +69,13 @@ def tfidf(tf: DataFrame, idf: DataFrame, id_col: str, vocab_size_limit: int = 50
     """``idf · n / total`` per document and vocabulary term: ``<id_col>, term_id, term, weight``.
 
     ``total`` sums every term of the document, also those outside the vocabulary, so it is
-    computed before the vocabulary join. The vocabulary is capped, so it is broadcast.
+    computed before the vocabulary join. The vocabulary holds at most ``vocab_size_limit`` rows
+    by construction (see :func:`vocabulary`), so it is broadcast when that bound is small.
     """
     totals = tf.withColumn("total", F.sum("n").over(Window.partitionBy(id_col)))
-    vocab = bounded_broadcast(idf.select("term", "term_id", "idf"), max(vocab_size_limit, 1))
+    vocab = idf.select("term", "term_id", "idf")
+    if vocab_size_limit <= BROADCAST_ROW_LIMIT:
+        vocab = F.broadcast(vocab)
     return (totals.join(vocab, "term")
             .select(id_col, "term_id", "term", (F.col("idf") * F.col("n") / F.col("total")).alias("weight")))
 

@@ -20,6 +20,7 @@ ACQ_TOPIC = "acq"
 HOLDOUT_SIZE = 1000
 BATCH_SIZE = 100
 HASH_BUCKETS = 2**18
+STORY_PATTERN = r"(?s)<REUTERS\b[^>]*>.*?</REUTERS>"
 
 
 class NewsCorpus:
@@ -37,7 +38,10 @@ class NewsCorpus:
         return parse_news(self.files())
 
     def n_stories(self):
-        return self.stories().select(F.count(F.lit(1))).scalar()
+        """Number of stories (a lazy scalar): story elements counted in the files, not parsed."""
+        files = self.files().where(F.col("path").endswith(".sgm"))
+        per_file = F.size(F.regexp_extract_all("content", F.lit(STORY_PATTERN), 0))
+        return files.select(F.coalesce(F.sum(per_file), F.lit(0)).cast("bigint")).scalar()
 
     def terms(self) -> DataFrame:
         return T.lemma_terms(self.stories(), "newid", "body",

@@ -79,3 +79,16 @@ MORE_CASES = [
 @pytest.mark.parametrize("query,sql", MORE_CASES, ids=[q.__name__ for q, _ in MORE_CASES])
 def test_more_match_duckdb(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
+
+
+def test_merge_linear_models_matches_duckdb(spark, sf001):
+    assert_same_rows(cover.merge_linear_models(spark, sf001), sf001, cover.MERGE_LINEAR_MODELS_SQL)
+
+
+def test_wiki_sample_matches_duckdb(spark, sf001):
+    assert_same_rows(wiki.wiki_page_sample(spark, sf001, fraction=0.3), sf001,
+                     wiki.WIKI_PAGE_SAMPLE_SQL.replace("< 0.00003", "< 0.3"))
+
+
+def test_sink_folder_equals_valid_ints(spark, sf001):
+    assert_same_rows(streams.stream_sink_folder(spark, sf001), sf001, streams.STREAM_VALID_INTS_SQL)

@@ -122,3 +122,18 @@ def test_news_parser_topics_and_entities(spark):
     files = spark.createDataFrame([("news/a.sgm", content), ("news/b.SGM", content)], "path string, content string")
     got = sorted((r["newid"], r["title"], r["body"], tuple(r["topics"])) for r in records.news_stories(files).collect())
     assert got == [(5, "A & B", "one two \x03<", ("acq", "earn")), (6, "", "", ())]
+
+
+def test_keyed_table_upsert_replaces_covered_groups(spark, tmp_path):
+    from tessera.sources.keyed_table import KeyedTable
+
+    path = str(tmp_path / "recs")
+    table = KeyedTable(spark, path, "user", ["user", "pos"], buckets=4)
+    schema = "user string, pos int, book string"
+    table.upsert(spark.createDataFrame([("u1", 1, "a"), ("u1", 2, "b"), ("u2", 1, "c")], schema))
+    table.upsert(spark.createDataFrame([("u1", 1, "z")], schema))
+    got = sorted(tuple(r) for r in table.read().select("user", "pos", "book").collect())
+    assert got == [("u1", 1, "z"), ("u2", 1, "c")]
+    table.upsert(spark.createDataFrame([("u1", 1, "z")], schema))
+    again = sorted(tuple(r) for r in table.read().select("user", "pos", "book").collect())
+    assert again == got
