@@ -128,3 +128,14 @@ def unit_scale(counts: DataFrame, id_col: str, value_col: str = "n", out_col: st
     """Scale each document's values to unit Euclidean length (long format)."""
     norm = F.sqrt(F.sum(F.col(value_col) * F.col(value_col)).over(Window.partitionBy(id_col)))
     return counts.withColumn(out_col, F.col(value_col) / norm).drop(value_col)
+
+
+def term_count_map(tf: DataFrame, id_col: str) -> DataFrame:
+    """Each document's term counts as a map, with its keys and total: ``<id_col>, counts, terms, total``.
+
+    Look a term up with ``coalesce(try_element_at(counts, term), 0)``. The long table from
+    :func:`term_frequencies` is the scalable form; the map is built per document on request.
+    """
+    grouped = tf.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("counts"))
+    return grouped.select(id_col, "counts", F.map_keys("counts").alias("terms"),
+                          F.aggregate(F.map_values("counts"), F.lit(0).cast("bigint"), lambda a, v: a + v).alias("total"))

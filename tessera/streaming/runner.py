@@ -30,6 +30,16 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines received on a socket, with arrival time and port: ``ts, port, line``.
+
+    Sockets give no arrival number or replay, so use them for interactive work; a file or
+    message-queue source is needed for checkpointed, exactly-once jobs.
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select(F.current_timestamp().alias("ts"), F.lit(port).alias("port"), F.col("value").alias("line"))
+
+
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))

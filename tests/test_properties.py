@@ -86,3 +86,16 @@ def test_recommendations_exclude_rated_books(spark, sf001):
     assert recs.join(rated, ["user", "book"]).count() == 0
     per_user = {r["user"]: r["count"] for r in recs.groupBy("user").count().collect()}
     assert max(per_user.values()) <= 10
+
+
+def test_hashed_term_counts_sum_to_token_counts(spark, sf001):
+    from tessera.plans import mail
+
+    got = {}
+    for r in mail.hashed_term_counts(spark, sf001).collect():
+        assert 0 <= r["bucket"] < 10_000
+        got[r["path"]] = got.get(r["path"], 0) + r["n"]
+    exact = dict(duckdb_rows(sf001, f"""
+        SELECT path, len(string_split(t, ' ')) FROM (
+          SELECT path, regexp_replace(text, ' +$', '') AS t FROM ({mail.MAIL_CORPUS_SQL})) WHERE t <> ''""")[1])
+    assert got == exact

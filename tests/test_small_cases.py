@@ -137,3 +137,32 @@ def test_keyed_table_upsert_replaces_covered_groups(spark, tmp_path):
     table.upsert(spark.createDataFrame([("u1", 1, "z")], schema))
     again = sorted(tuple(r) for r in table.read().select("user", "pos", "book").collect())
     assert again == got
+
+
+def test_xml_records_split_large_files(spark, tmp_path):
+    from tessera.sources.files import read_records
+
+    # Made-up records for the test, with a header before the first record.
+    body = "<root>\n" + "".join(f"<page><title>T{i}</title></page>\n" for i in range(5)) + "</root>\n"
+    (tmp_path / "dump.xml").write_text(body)
+    recs = read_records(spark, str(tmp_path / "dump.xml"), "</page>", "<page>")
+    titles = sorted(r[0] for r in recs.select(F.expr("xpath_string(xml, '/page/title')")).collect())
+    assert titles == [f"T{i}" for i in range(5)]
+
+
+def test_file_tree_reads_matching_names_at_any_depth(spark, tmp_path):
+    from tessera.sources.files import read_file_tree
+
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "x.sgm").write_text("one")
+    (tmp_path / "y.sgm").write_text("two")
+    (tmp_path / "z.SGM").write_text("no")
+    (tmp_path / "notes.txt").write_text("no")
+    got = sorted(r["content"] for r in read_file_tree(spark, str(tmp_path), "*.sgm").collect())
+    assert got == ["one", "two"]
+
+
+def test_term_count_map(spark):
+    tf = spark.createDataFrame([(1, "cat", 2), (1, "dog", 1)], "id long, term string, n long")
+    row = T.term_count_map(tf, "id").first()
+    assert row["counts"] == {"cat": 2, "dog": 1} and row["total"] == 3
