@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import double_array_literal, dot, l2_normalize
-from tessera.operators.relational import top_k, top_n_per_group
+from tessera.operators.relational import right_size, top_k, top_n_per_group
+
+# Matrix nonzeros per partition for the SVD passes (each Lanczos step touches every nonzero).
+NONZEROS_PER_PARTITION = 4_000_000
 
 
 class LsaModel:
@@ -34,7 +37,9 @@ class LsaModel:
             lambda r: IndexedRow(int(r[0]), Vectors.sparse(size, list(r[1]), list(r[2]))))
         # Convert the sparse rows once and keep them cached in the JVM: the SVD makes one
         # distributed pass per Lanczos step and must not redo the conversion each time.
-        cached = rows.map(lambda r: (r.index, r.vector)).toDF(["index", "vector"]).persist()
+        nnz = int(vectors.select(F.sum(F.size("term_ids"))).first()[0] or 0)
+        cached = right_size(rows.map(lambda r: (r.index, r.vector)).toDF(["index", "vector"]),
+                            nnz, NONZEROS_PER_PARTITION).persist()
         cached.count()
         matrix = IndexedRowMatrix(cached, numCols=size)
         svd = matrix.computeSVD(min(k, size), computeU=True)

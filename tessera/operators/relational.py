@@ -90,3 +90,15 @@ def ranked_counts(df: DataFrame, col: str, count_col: str = "n", pos_col: str =
 def scalar(df: DataFrame) -> Column:
     """A one-row, one-column DataFrame as a lazily evaluated scalar subquery."""
     return df.scalar()
+
+
+def right_size(df: DataFrame, cells: int, cells_per_partition: int) -> DataFrame:
+    """Coalesce a table that iterative jobs will scan many times to about one partition per
+    ``cells_per_partition`` units of work (no shuffle; never adds partitions).
+
+    Iterative solvers (Lanczos steps, k-means rounds) pay a task per partition on every pass;
+    small inputs spread over many partitions spend their time on scheduling, while large inputs
+    keep one partition per slice of work.
+    """
+    wanted = max(1, -(-int(cells) // int(cells_per_partition)))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df

@@ -2,3 +2,15 @@
 
 ``folder`` holds the raw input tables as Parquet (``<name>.parquet``).
 """
+
+
+def reset_caches() -> None:
+    """Forget the fitted models and ranks kept per session (ALS, LSA, PageRank).
+
+    Later jobs then fit or compute them again; use it after the input tables change.
+    """
+    from tessera.plans import links, lsa, ratings
+
+    links._RANKS.clear()
+    lsa._MODELS.clear()
+    ratings.RatingModel._cache.clear()

@@ -109,7 +109,7 @@ def citation_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(records.withColumn("row_id", F.monotonically_increasing_id()), "citation-row-ids")
 
 
-# DuckDB reference SQL over the raw tables (registered as views under their table names).
+# The same results stated in SQL for DuckDB over the raw tables (views named after the tables); the tests compare them.
 TOPIC_FREQUENCIES_SQL = r"""
 WITH t AS (
   SELECT replace(replace(replace(replace(replace(unnest(regexp_extract_all(xml,

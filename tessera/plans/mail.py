@@ -97,7 +97,7 @@ def spam_filter_models(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# DuckDB reference SQL over the raw tables (registered as views under their table names).
+# The same results stated in SQL for DuckDB over the raw tables (views named after the tables); the tests compare them.
 MAIL_CORPUS_SQL = """
 SELECT path, content AS text, 0.0 AS label FROM mail_files WHERE starts_with(path, 'mail/ham/')
 UNION ALL

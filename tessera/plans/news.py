@@ -185,7 +185,7 @@ def news_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDO
     return spark.createDataFrame([tuple(h[c] for c in cols) for h in history], schema)
 
 
-# DuckDB reference SQL over the raw tables (registered as views under their table names).
+# The same results stated in SQL for DuckDB over the raw tables (views named after the tables); the tests compare them.
 _ENTITY = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
 _WS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")

@@ -112,7 +112,7 @@ def checkpointed_window_fold(spark: SparkSession, source: str, glob: str = "*.pa
     return RN.read_latest(spark, sink, ["window_start"], FOLD_SCHEMA), first
 
 
-# DuckDB reference SQL over the raw tables (registered as views under their table names).
+# The same results stated in SQL for DuckDB over the raw tables (views named after the tables); the tests compare them.
 STREAM_VALID_INTS_SQL = """
 SELECT seq, ts, CAST(v AS INTEGER) AS n
 FROM (SELECT seq, ts, TRY_CAST(line AS BIGINT) AS v FROM stream_lines
