@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import double_array_literal, unit_fraction
+from tessera.operators.relational import right_size
 
 
 def as_vector(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
@@ -252,7 +253,10 @@ def fit_ovr_linear_svms(df: DataFrame, group_col: str, reg: float = 0.01, max_it
     original feature scale, with the intercept as feature -1.
     """
     rows = df.select(F.col(group_col).cast("int").alias("grp"), F.col("label").cast("double").alias("label"),
-                     features).persist()
+                     features)
+    n_rows = rows.count()
+    dims = len(rows.select(features).first()[0]) if n_rows else 1
+    rows = right_size(rows, n_rows * dims, 2_000_000).persist()
     out_schema = "grp int, cls double, vals array<double>"
 
     def stats_pass(batches):

@@ -42,9 +42,10 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
 
     ``edges`` holds ``src, dst, n`` (``n`` parallel edges). Every vertex starts at ``reset`` and
     each round sets ``r(v) = reset + (1 - reset) · Σ r(u) · n(u, v) / outdeg(u)``; rank reaching
-    a vertex without out-edges is lost. Rounds stop once no rank moved by more than ``tol`` in
-    the last round (checked every ``rounds_per_check`` rounds, so up to that many - 1 extra
-    rounds run, which only brings the ranks closer to the fixed point).
+    a vertex without out-edges is lost. Rounds stop once no rank moved by more than
+    ``tol · reset / (1 - reset)`` in the last round: the update contracts by ``1 - reset``, so the
+    ranks are then within ``tol`` of the fixed point (and no rank moves by more than ``tol``).
+    The check runs every ``rounds_per_check`` rounds; extra rounds only move closer.
 
     Only vertices with in-edges carry a rank row; all others stay at ``reset``. The weighted
     edge table is hash-partitioned by ``src`` once and cached, and ranks come out of the
@@ -58,6 +59,7 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
                 .select("src", "dst", (F.col("n") / F.col("outdeg")).alias("w"))
                 .repartition(parts, "src").persist())
     base = F.lit(reset)
+    stop_at = tol * reset / (1.0 - reset)
 
     def step(ranks: DataFrame) -> DataFrame:
         contribs = (weighted.join(ranks.withColumnRenamed("id", "src"), "src", "left")
@@ -78,7 +80,7 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
             paired = _cut(paired)
             delta = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
             ranks = paired.select("id", "rank")
-            if delta is None or delta <= tol:
+            if delta is None or delta <= stop_at:
                 vertices = edge_vertices(edges)
                 return (vertices.join(ranks, "id", "left")
                         .select("id", F.coalesce("rank", base).alias("rank")))

@@ -99,3 +99,26 @@ def test_hashed_term_counts_sum_to_token_counts(spark, sf001):
         SELECT path, len(string_split(t, ' ')) FROM (
           SELECT path, regexp_replace(text, ' +$', '') AS t FROM ({mail.MAIL_CORPUS_SQL})) WHERE t <> ''""")[1])
     assert got == exact
+
+
+def test_pagerank_within_tolerance_of_exact_fixed_point(spark, sf001):
+    import numpy as np
+
+    from tessera.plans import links
+
+    rows = duckdb_rows(sf001, f"SELECT src_title, dst_title, count(*) FROM ({links.LINK_PAIRS_SQL}) GROUP BY 1, 2")[1]
+    ids = sorted({a for a, _, _ in rows} | {b for _, b, _ in rows})
+    ix = {t: i for i, t in enumerate(ids)}
+    out = np.zeros(len(ids))
+    for a, _, c in rows:
+        out[ix[a]] += c
+    m = np.zeros((len(ids), len(ids)))
+    for a, b, c in rows:
+        m[ix[b], ix[a]] += c / out[ix[a]]
+    exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * m, np.full(len(ids), 0.15))
+    got = {r["id"]: r["rank"] for r in links.page_ranks(spark, sf001).collect()}
+    assert set(got) == set(ids)
+    assert max(abs(got[t] - exact[ix[t]]) for t in ids) <= 1e-4
+    top = links.pagerank_top_pages(spark, sf001).collect()
+    expected = sorted(ids, key=lambda t: (-exact[ix[t]], t))[:10]
+    assert [r["title"] for r in top] == expected
