@@ -122,3 +122,74 @@ def test_pagerank_within_tolerance_of_exact_fixed_point(spark, sf001):
     top = links.pagerank_top_pages(spark, sf001).collect()
     expected = sorted(ids, key=lambda t: (-exact[ix[t]], t))[:10]
     assert [r["title"] for r in top] == expected
+
+
+def _union_find_components(nodes, pairs):
+    parent = {v: v for v in nodes}
+
+    def find(v):
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for v in nodes:
+        groups.setdefault(find(v), []).append(v)
+    return {v: min(members) for members in groups.values() for v in members}
+
+
+def test_link_components_match_union_find(spark, sf001):
+    from tessera.plans import links
+
+    rows = duckdb_rows(sf001, links.LINK_PAIRS_SQL)[1]
+    nodes = {a for _, a, _ in rows} | {b for _, _, b in rows}
+    expected = _union_find_components(nodes, [(a, b) for _, a, b in rows if a != b])
+    got = {r["title"]: (r["component"], r["size"]) for r in links.link_graph_components(spark, sf001).collect()}
+    sizes = {}
+    for c in expected.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    assert got == {t: (c, sizes[c]) for t, c in expected.items()}
+
+
+def test_topic_components_match_union_find(spark, sf001):
+    pairs = duckdb_rows(sf001, f"SELECT topic_a, topic_b FROM ({citations.TOPIC_COOCCURRENCE_COUNTS_SQL}) WHERE n >= 2")[1]
+    topics = {t for (t,) in duckdb_rows(sf001, f"SELECT DISTINCT unnest(topics) FROM ({citations.MAJOR_TOPICS_SQL})")[1]}
+    expected = _union_find_components(topics, pairs)
+    got = {r["topic"]: r["component"] for r in citations.topic_components(spark, sf001, min_count=2).collect()}
+    assert got == expected
+
+
+def test_lsa_matches_numpy_svd(spark, sf001):
+    import numpy as np
+
+    from tessera.plans import lsa
+
+    _, rows = duckdb_rows(sf001, news.DOCUMENT_TERM_VECTORS_SQL)
+    size = rows[0][1]
+    dense = np.zeros((len(rows), size))
+    for i, (_, _, ids, ws) in enumerate(rows):
+        dense[i, ids] = ws
+    _, s, vt = np.linalg.svd(dense, full_matrices=False)
+    model = lsa.news_lsa(spark, sf001)
+    k = model.k
+    assert np.allclose(model.s, s[:k], rtol=1e-6, atol=1e-9)
+    terms = dict(duckdb_rows(sf001, news.TERM_VOCABULARY_SQL.replace("term_id, term, df", "term_id, term"))[1])
+    top = {(r["concept"], r["rank"]): (r["term"], r["weight"]) for r in lsa.lsa_concept_top_terms(spark, sf001).collect()}
+    for c in range(3):
+        v = vt[c]
+        v = v if v[np.argmax(np.abs(v))] > 0 else -v
+        tied = [terms[i] for i in np.flatnonzero(v >= v.max() - 1e-12)]
+        assert top[(c, 1)][0] == min(tied)
+        assert abs(top[(c, 1)][1] - v.max()) < 1e-6
+
+
+def test_als_not_worse_than_user_means(spark, sf001):
+    mse = ratings.book_ratings_als_error(spark, sf001).first()["mse"]
+    baseline = duckdb_rows(sf001, f"""
+        WITH t AS ({ratings.RATING_TRIPLES_SQL}), m AS (SELECT "user", avg(rating) AS mu FROM t GROUP BY 1)
+        SELECT avg((rating - mu) * (rating - mu)) FROM t JOIN m USING ("user")""")[1][0][0]
+    assert 0 <= mse <= baseline
