@@ -23,6 +23,11 @@ from tessera.operators.relational import right_size, top_k, top_n_per_group
 NONZEROS_PER_PARTITION = 4_000_000
 
 
+def _tie(value: F.Column) -> F.Column:
+    """Order by a value rounded to 12 decimals, so values equal up to rounding noise tie."""
+    return F.round(value, 12)
+
+
 class LsaModel:
     """U (distributed, ``<id_col>, u``), singular values ``s`` and V (``term_id`` rows) of a matrix."""
 
@@ -69,7 +74,7 @@ class LsaModel:
     def concept_top_terms(self, n: int = 10) -> DataFrame:
         long = (self.v_frame().select("term_id", F.posexplode("v").alias("concept", "weight"))
                 .join(self.vocab, "term_id"))
-        ranked = top_n_per_group(long, ["concept"], [F.col("weight").desc(), F.col("term").asc()], n)
+        ranked = top_n_per_group(long, ["concept"], [_tie(F.col("weight")).desc(), F.col("term").asc()], n)
         svals = self.spark.createDataFrame([(i, float(x)) for i, x in enumerate(self.s)],
                                            "concept int, singular_value double")
         return (ranked.withColumn("concept", F.col("concept").cast("int")).join(svals, "concept")
@@ -77,7 +82,7 @@ class LsaModel:
 
     def concept_top_documents(self, n: int = 30) -> DataFrame:
         long = self.u.select(self.id_col, F.posexplode("u").alias("concept", "weight"))
-        ranked = top_n_per_group(long, ["concept"], [F.col("weight").desc(), F.col(self.id_col).asc()], n)
+        ranked = top_n_per_group(long, ["concept"], [_tie(F.col("weight")).desc(), F.col(self.id_col).asc()], n)
         return ranked.select(F.col("concept").cast("int"), "rank", self.id_col, "weight")
 
     def _scaled_u(self) -> F.Column:
@@ -94,7 +99,7 @@ class LsaModel:
         rows = [(int(i), [float(x) for x in unit[i]]) for i in range(unit.shape[0])]
         frame = self.spark.createDataFrame(rows, "term_id int, vec array<double>").join(self.vocab, "term_id")
         scored = frame.select("term", dot("vec", double_array_literal(q)).alias("score"))
-        return top_k(scored, [F.col("score").desc(), F.col("term").asc()], n, "rank").select("rank", "term", "score")
+        return top_k(scored, [_tie(F.col("score")).desc(), F.col("term").asc()], n, "rank").select("rank", "term", "score")
 
     def related_documents(self, doc_id: int | None = None, n: int = 10) -> DataFrame:
         unit = self.u.select(self.id_col, l2_normalize(self._scaled_u()).alias("vec"))
@@ -103,12 +108,12 @@ class LsaModel:
             doc_id = nonzero.agg(F.min(self.id_col)).first()[0]
         q = unit.where(F.col(self.id_col) == doc_id).first()["vec"]
         scored = unit.select(self.id_col, dot("vec", double_array_literal(q)).alias("score"))
-        return top_k(scored, [F.col("score").desc(), F.col(self.id_col).asc()], n, "rank").select(
+        return top_k(scored, [_tie(F.col("score")).desc(), F.col(self.id_col).asc()], n, "rank").select(
             "rank", self.id_col, "score")
 
     def _score_against(self, z: Sequence[float], n: int) -> DataFrame:
         scored = self.u.select(self.id_col, dot(self._scaled_u(), double_array_literal(z)).alias("score"))
-        return top_k(scored, [F.col("score").desc(), F.col(self.id_col).asc()], n, "rank").select(
+        return top_k(scored, [_tie(F.col("score")).desc(), F.col(self.id_col).asc()], n, "rank").select(
             "rank", self.id_col, "score")
 
     def documents_for_term(self, term: str | None = None, n: int = 10) -> DataFrame:
