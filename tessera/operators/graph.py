@@ -135,3 +135,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 def component_sizes(components: DataFrame) -> DataFrame:
     """Members per component: ``component, n``."""
     return components.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+
+
+def property_graph(vertices: DataFrame, edges: DataFrame, default: dict) -> DataFrame:
+    """Vertices of a property graph, with ``default`` attributes for endpoints without a row.
+
+    ``vertices`` has ``id`` and attribute columns; ``edges`` has ``src, dst``. Duplicate vertex
+    rows collapse to one (the smallest attribute values), and every edge endpoint gets a row.
+    """
+    attrs = [c for c in vertices.columns if c != "id"]
+    known = vertices.groupBy("id").agg(*[F.min(c).alias(c) for c in attrs])
+    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
+    ids = known.select("id").union(ends).distinct()
+    joined = ids.join(known, "id", "left")
+    return joined.select("id", *[F.coalesce(F.col(c), F.lit(default.get(c))).alias(c) for c in attrs])

@@ -102,3 +102,32 @@ def right_size(df: DataFrame, cells: int, cells_per_partition: int) -> DataFrame
     """
     wanted = max(1, -(-int(cells) // int(cells_per_partition)))
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
+def semi_join_top(df: DataFrame, ranked: DataFrame, key: str, by: Column, n: int = 10) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among the ``n`` best keys of ``ranked`` by ``by``.
+
+    The top keys (at most ``n`` rows) are broadcast into a left-semi join, which replaces a
+    literal ``IN`` list built on the driver.
+    """
+    top = ranked.orderBy(by.desc(), F.col(key).asc()).limit(n).select(key)
+    return df.join(F.broadcast(top), key, "left_semi")
+
+
+def concat_by_key(df: DataFrame, key: Sequence[str], col: str, order: str, sep: str = "\n",
+                  out: str = "text") -> DataFrame:
+    """Join each key's texts with ``sep`` in ``order``: ``*key, n, <out>``."""
+    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"),
+                                   F.array_sort(F.collect_list(F.struct(order, col))).alias("_parts"))
+    return grouped.select(*key, "n", F.array_join(F.col(f"_parts.{col}"), sep).alias(out))
+
+
+def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 11) -> DataFrame:
+    """Keep each row when the seeded md5 fraction of its key is below ``fraction``.
+
+    The choice depends only on the key and seed, so it is the same however the table is
+    partitioned, and a larger fraction keeps a superset.
+    """
+    from tessera.functions.columns import unit_fraction
+
+    return df.where(unit_fraction(seed, key) < F.lit(fraction))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classify as C
 from tessera.operators import text as T
+from tessera.operators.relational import concat_by_key
 from tessera.sources import records
 from tessera.sources.tables import load_table
 
@@ -52,10 +53,8 @@ def mail_threads_by_subject(spark: SparkSession, folder: str) -> DataFrame:
     mails = (corpus.where(first.startswith(SUBJECT_PREFIX))
              .select("label", "path", F.substring(first, len(SUBJECT_PREFIX) + 1, 1 << 30).alias("subject"),
                      body.alias("body")))
-    grouped = mails.groupBy("label", "subject").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.array_sort(F.collect_list(F.struct("path", "body"))).alias("parts"))
-    return grouped.select("label", "subject", "n_files", F.array_join(F.col("parts.body"), "\n").alias("text"))
+    threads = concat_by_key(mails, ["label", "subject"], "body", "path", "\n", "text")
+    return threads.select("label", "subject", F.col("n").alias("n_files"), "text")
 
 
 def hashed_term_counts(spark: SparkSession, folder: str, n_buckets: int = HASH_BUCKETS) -> DataFrame:

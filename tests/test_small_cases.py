@@ -166,3 +166,27 @@ def test_term_count_map(spark):
     tf = spark.createDataFrame([(1, "cat", 2), (1, "dog", 1)], "id long, term string, n long")
     row = T.term_count_map(tf, "id").first()
     assert row["counts"] == {"cat": 2, "dog": 1} and row["total"] == 3
+
+
+def test_property_graph_default_vertex(spark):
+    # A made-up four-person graph; vertex 4 appears only as an edge endpoint.
+    people = spark.createDataFrame([(1, "ann", "student"), (2, "bo", "prof"), (3, "cy", "prof"), (3, "cy", "prof")],
+                                   "id long, name string, job string")
+    edges = spark.createDataFrame([(1, 2, "advisor"), (2, 3, "colleague"), (3, 4, "pi")], "src long, dst long, rel string")
+    got = sorted(tuple(r) for r in G.property_graph(people, edges, {"name": "unknown", "job": "none"}).collect())
+    assert got == [(1, "ann", "student"), (2, "bo", "prof"), (3, "cy", "prof"), (4, "unknown", "none")]
+
+
+def test_semi_join_top_and_concat(spark):
+    from tessera.operators.relational import concat_by_key, sample_by_key, semi_join_top
+
+    ranks = spark.createDataFrame([(i, float(i)) for i in range(20)], "id long, rank double")
+    rows = spark.createDataFrame([(i, i * 10) for i in range(20)], "id long, v long")
+    kept = sorted(r["id"] for r in semi_join_top(rows, ranks, "id", F.col("rank"), 3).collect())
+    assert kept == [17, 18, 19]
+    texts = spark.createDataFrame([("k", "b", "2"), ("k", "a", "1"), ("j", "c", "3")], "key string, path string, body string")
+    got = sorted(tuple(r) for r in concat_by_key(texts, ["key"], "body", "path").collect())
+    assert got == [("j", 1, "3"), ("k", 2, "1\n2")]
+    small = set(r["id"] for r in sample_by_key(rows, "id", 0.3).collect())
+    large = set(r["id"] for r in sample_by_key(rows.repartition(3), "id", 0.6).collect())
+    assert small <= large
