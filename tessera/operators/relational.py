@@ -87,10 +87,6 @@ def ranked_counts(df: DataFrame, col: str, count_col: str = "n", pos_col: str =
     return indexed.select((F.col("_idx") + 1).cast("int").alias(pos_col), col, count_col)
 
 
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a lazily evaluated scalar subquery."""
-    return df.scalar()
-
 
 def right_size(df: DataFrame, cells: int, cells_per_partition: int) -> DataFrame:
     """Coalesce a table that iterative jobs will scan many times to about one partition per
