@@ -382,3 +382,86 @@ def fit_ovr_linear_svms(df: DataFrame, group_col: str, reg: float = 0.01, max_it
         b = th[-1] - float(np.sum(w * mean))
         result.setdefault(g, []).extend([(c, j, float(x)) for j, x in enumerate(w)] + [(c, -1, float(b))])
     return result
+
+
+def _batch_sgd(w0: np.ndarray, b0: float, t0: int, reg: float, order_col: str, id_col: str):
+    """The per-batch task: ordered per-example hinge-loss SGD steps from weights ``w0``.
+
+    The weights are kept as ``scale · v`` so the shrink step costs O(1) per example. Returns
+    the touched buckets' changes of ``v``, the final scale, bias and step count.
+    """
+    def sgd(pdf):
+        import pandas as pd
+        v = w0.copy()
+        scale, bias, t = 1.0, b0, t0
+        touched = set()
+        for _, ex in pdf.sort_values([order_col, id_col]).groupby([order_col, id_col], sort=True):
+            yy = float(ex["y"].iloc[0])
+            ok = ex["bucket"].notna().to_numpy()
+            idx = ex["bucket"].to_numpy()[ok].astype(np.int64)
+            val = ex["value"].to_numpy()[ok].astype(float)
+            t += 1
+            eta = 1.0 / (1.0 + reg * t)
+            margin = yy * (scale * float(v[idx] @ val) + bias * BIAS_FEATURE)
+            scale *= (1.0 - eta * reg)
+            bias *= (1.0 - eta * reg)
+            if margin < 1.0:
+                np.add.at(v, idx, eta * yy * val / scale)
+                bias += eta * yy * BIAS_FEATURE
+                touched.update(idx.tolist())
+        keys = sorted(touched)
+        return pd.DataFrame({"bucket": keys, "w": [float(v[k] - w0[k]) for k in keys],
+                             "scale": scale, "bias": bias, "t": t})
+    return sgd
+
+
+def train_online_hinge(spark: SparkSession, feats: DataFrame, examples: DataFrame, test_ids: DataFrame,
+                       id_col: str = "newid", order_col: str = "idx", reg: float = 1e-4,
+                       n_buckets: int = 2**18) -> list[dict]:
+    """Train one linear hinge-loss model batch by batch with per-example SGD steps.
+
+    Each batch (bounded by the batch size) is sent to one task with the current weights; the
+    task visits the batch's examples in ``order_col`` order, applying
+    ``w ← (1 - ηλ)·w + η·y·x`` when ``y·(w·x + b) < 1`` with ``η = 1 / (1 + λ·t)``, and returns
+    the weights' common scale factor and the sparse changes. The held-out set is scored after
+    every batch with a broadcast weight table. Empty batches are skipped.
+    """
+    w = np.zeros(n_buckets)
+    state = {"bias": 0.0, "t": 0}
+    y = (F.col("label") * 2 - 1).cast("double")
+    test = test_ids.join(examples.select(id_col, y.alias("y")), id_col).persist()
+    test_feats = feats.join(test.select(id_col), id_col).persist()
+    n_test = test.count()
+    n_test_pos = test.where(F.col("y") > 0).count()
+    train = examples.where(F.col("batch_id").isNotNull()).select(id_col, order_col, "batch_id", y.alias("y")).persist()
+    sizes = {r["batch_id"]: (r["n"], r["pos"]) for r in
+             train.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"),
+                                           F.sum((F.col("y") > 0).cast("int")).alias("pos")).collect()}
+    rows = (train.join(feats, id_col, "left")
+            .select("batch_id", id_col, order_col, "y", "bucket", "value").persist())
+    history, seen, seen_pos = [], 0, 0
+    for batch_id in sorted(sizes):
+        n_b, pos_b = sizes[batch_id]
+        sgd = _batch_sgd(w.copy(), state["bias"], state["t"], reg, order_col, id_col)
+        out = (rows.where(F.col("batch_id") == batch_id).groupBy("batch_id")
+               .applyInPandas(sgd, "bucket long, w double, scale double, bias double, t long").collect())
+        if out:
+            scale = out[0]["scale"]
+            for r in out:
+                w[int(r["bucket"])] += r["w"]
+            w *= scale
+            state["bias"], state["t"] = out[0]["bias"], out[0]["t"]
+        else:
+            state["t"] += n_b
+        seen += n_b
+        seen_pos += pos_b
+        nz = np.nonzero(w)[0]
+        weights = spark.createDataFrame([(int(i), float(w[i])) for i in nz], "bucket int, w double")
+        tm = _margins(test_feats, weights, state["bias"], id_col)
+        acc = (test.join(tm, id_col, "left")
+               .agg(F.avg(((F.coalesce("m", F.lit(state["bias"] * BIAS_FEATURE)) > 0).cast("double") * 2 - 1
+                           == F.col("y")).cast("double"))).first()[0])
+        history.append({"batch_id": int(batch_id), "n_train": seen, "n_train_positive": seen_pos,
+                        "n_test": n_test, "n_test_positive": n_test_pos, "accuracy": float(acc or 0.0)})
+    rows.unpersist()
+    return history

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as T
-from tessera.operators.classify import train_minibatch_hinge
+from tessera.operators.classify import train_online_hinge
 from tessera.operators.relational import dense_index
 from tessera.sources.records import news_stories as parse_news
 from tessera.sources.tables import load_table
@@ -177,8 +177,8 @@ def news_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDO
     counts = T.hashed_counts(examples, "newid", T.word_tokens(F.col("text")), n_buckets)
     feats = T.unit_scale(counts, "newid").persist()
     test_ids = examples.where(F.col("split") == "test").select("newid")
-    history = train_minibatch_hinge(spark, feats, examples.select("newid", "label", "batch_id"), test_ids,
-                                    n_buckets=n_buckets)
+    history = train_online_hinge(spark, feats, examples.select("newid", "idx", "label", "batch_id"), test_ids,
+                                 n_buckets=n_buckets)
     schema = ("batch_id int, n_train bigint, n_train_positive bigint, n_test bigint, "
               "n_test_positive bigint, accuracy double")
     cols = ["batch_id", "n_train", "n_train_positive", "n_test", "n_test_positive", "accuracy"]

@@ -190,3 +190,44 @@ def test_semi_join_top_and_concat(spark):
     small = set(r["id"] for r in sample_by_key(rows, "id", 0.3).collect())
     large = set(r["id"] for r in sample_by_key(rows.repartition(3), "id", 0.6).collect())
     assert small <= large
+
+
+def test_online_hinge_matches_a_local_replay(spark):
+    import numpy as np
+
+    from tessera.operators.classify import BIAS_FEATURE, train_online_hinge
+
+    # Made-up sparse examples: ids 0-5 train in three batches, ids 6-9 are held out.
+    rng = np.random.default_rng(3)
+    n_buckets, reg = 16, 1e-4
+    rows, labels = [], []
+    for i in range(10):
+        buckets = rng.choice(n_buckets, size=3, replace=False)
+        vals = rng.random(3)
+        vals /= np.linalg.norm(vals)
+        rows += [(i, int(b), float(v)) for b, v in zip(buckets, vals)]
+        labels.append((i, i, int(buckets.min() < 8), i // 2 if i < 6 else None))
+    feats = spark.createDataFrame(rows, "newid long, bucket int, value double")
+    examples = spark.createDataFrame(labels, "newid long, idx long, label int, batch_id int")
+    test_ids = spark.createDataFrame([(i,) for i in range(6, 10)], "newid long")
+    history = train_online_hinge(spark, feats, examples, test_ids, reg=reg, n_buckets=n_buckets)
+
+    x = np.zeros((10, n_buckets))
+    for i, b, v in rows:
+        x[i, b] = v
+    y = np.array([1.0 if lab else -1.0 for _, _, lab, _ in labels])
+    w, bias, t, expected = np.zeros(n_buckets), 0.0, 0, []
+    for batch in range(3):
+        for i in (2 * batch, 2 * batch + 1):
+            t += 1
+            eta = 1.0 / (1.0 + reg * t)
+            margin = y[i] * (w @ x[i] + bias * BIAS_FEATURE)
+            w *= 1 - eta * reg
+            bias *= 1 - eta * reg
+            if margin < 1:
+                w += eta * y[i] * x[i]
+                bias += eta * y[i] * BIAS_FEATURE
+        scores = x[6:] @ w + bias * BIAS_FEATURE
+        expected.append(float(np.mean((scores > 0) == (y[6:] > 0))))
+    assert [h["accuracy"] for h in history] == expected
+    assert [h["n_train"] for h in history] == [2, 4, 6]
