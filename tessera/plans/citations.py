@@ -150,3 +150,13 @@ UNION ALL
 SELECT topic, NULL, NULL FROM t
 WHERE topic NOT IN (SELECT topic_a FROM c UNION SELECT topic_b FROM c)
 """
+
+
+def topic_pair_total(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the total number of topic-pair occurrences over all records."""
+    return topic_cooccurrence_counts(spark, folder).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_pairs"))
+
+
+TOPIC_PAIR_TOTAL_SQL = f"""
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_pairs FROM ({TOPIC_COOCCURRENCE_COUNTS_SQL})
+"""

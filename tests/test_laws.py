@@ -124,3 +124,12 @@ def test_related_items_score_themselves_one(spark, sf001):
     assert math.isclose(terms[0]["score"], 1.0, abs_tol=1e-9) and all(-1 - 1e-9 <= r["score"] <= 1 + 1e-9 for r in terms)
     stories = lsa.lsa_related_stories(spark, sf001).collect()
     assert math.isclose(stories[0]["score"], 1.0, abs_tol=1e-9)
+
+
+def test_tree_metrics_agree_with_confusion(spark, sf001):
+    rows = cover.cover_tree_metrics(spark, sf001).collect()
+    assert sorted(r["label"] for r in rows) == [float(c) for c in range(7)]
+    conf = cover.cover_tree_evaluation(spark, sf001).collect()
+    total = sum(r["n"] for r in conf)
+    correct = sum(r["n"] for r in conf if r["label"] == r["prediction"])
+    assert all(math.isclose(r["test_accuracy"], correct / total) for r in rows)

@@ -92,3 +92,8 @@ def test_wiki_sample_matches_duckdb(spark, sf001):
 
 def test_sink_folder_equals_valid_ints(spark, sf001):
     assert_same_rows(streams.stream_sink_folder(spark, sf001), sf001, streams.STREAM_VALID_INTS_SQL)
+
+
+def test_summaries_match_duckdb(spark, sf001):
+    assert_same_rows(links.link_graph_summary(spark, sf001), sf001, links.LINK_GRAPH_SUMMARY_SQL)
+    assert_same_rows(citations.topic_pair_total(spark, sf001), sf001, citations.TOPIC_PAIR_TOTAL_SQL)
