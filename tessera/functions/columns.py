@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional surrounding spaces, optional sign, ASCII digits, optional fraction.
-DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 # A whole-line integer: optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A numeric character reference, decimal or hexadecimal.
 NUMERIC_ENTITY_PATTERN = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
-    all_decimal,
     collapse_whitespace,
     decode_entities,
     is_decimal,
@@ -22,6 +21,10 @@ from tessera.functions.columns import (
 )
 
 
+# One decimal field: optional surrounding spaces, optional sign, digits, optional fraction.
+NUMBER = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
+
+
 def link_pairs(lines: DataFrame) -> DataFrame:
     """Tab-separated page links: ``line_no, src_title, dst_title``.
 
@@ -54,12 +57,14 @@ def cover_points(lines: DataFrame, n_fields: int = 55, label_offset: float = -1.
     A line is valid with exactly ``n_fields`` decimal fields; the label is the last field plus
     ``label_offset`` (so classes 1..7 become 0..6) and the features are the others, in order.
     """
+    # One regular expression checks the field count and every field at once, inside generated code.
+    valid = F.col("line").rlike(f"^{NUMBER}(,{NUMBER}){{{n_fields - 1}}}\\z")
     fields = split_all("line", ",")
-    return (lines.select("line_no", fields.alias("f"))
-            .where((F.size("f") == n_fields) & all_decimal("f"))
+    return (lines.where(valid)
+            .select("line_no", fields.alias("f"))
             .select("line_no",
                     (to_double(F.element_at("f", -1)) + F.lit(label_offset)).alias("label"),
-                    F.transform(F.slice("f", 1, n_fields - 1), to_double).alias("features")))
+                    F.slice("f", 1, n_fields - 1).try_cast("array<double>").alias("features")))
 
 
 def conn_points(lines: DataFrame, n_fields: int = 42, drop_from: int = 2, drop_count: int = 3) -> DataFrame:
@@ -68,14 +73,14 @@ def conn_points(lines: DataFrame, n_fields: int = 42, drop_from: int = 2, drop_c
     Fields ``drop_from .. drop_from + drop_count - 1`` (1-based; protocol, service and flag)
     are removed, the last field is the label kept exactly, and the rest must be decimals.
     """
+    n_numeric_after = n_fields - drop_from - drop_count
+    leading = ",".join([NUMBER] * (drop_from - 1))
+    pattern = (f"^{leading}" + ",[^,]*" * drop_count + f"(,{NUMBER}){{{n_numeric_after}}},[^,]*\\z")
     fields = split_all("line", ",")
-    kept = F.concat(F.slice("f", 1, drop_from - 1),
-                    F.slice("f", drop_from + drop_count, n_fields - drop_from - drop_count))
-    return (lines.select("line_no", fields.alias("f"))
-            .where(F.size("f") == n_fields)
-            .select("line_no", F.element_at("f", -1).alias("label"), kept.alias("raw"))
-            .where(all_decimal("raw"))
-            .select("line_no", "label", F.transform("raw", to_double).alias("features")))
+    kept = F.concat(F.slice("f", 1, drop_from - 1), F.slice("f", drop_from + drop_count, n_numeric_after))
+    return (lines.where(F.col("line").rlike(pattern))
+            .select("line_no", fields.alias("f"))
+            .select("line_no", F.element_at("f", -1).alias("label"), kept.try_cast("array<double>").alias("features")))
 
 
 def last_field(line: str = "line", sep: str = ",") -> F.Column:
