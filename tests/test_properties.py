@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from tessera.plans import citations, conn, cover, news, ratings
 
 from .compare import duckdb_rows
@@ -163,17 +165,25 @@ def test_topic_components_match_union_find(spark, sf001):
     assert got == expected
 
 
-def test_lsa_matches_numpy_svd(spark, sf001):
+@pytest.fixture(scope="module")
+def dense_svd(sf001):
     import numpy as np
 
-    from tessera.plans import lsa
-
     _, rows = duckdb_rows(sf001, news.DOCUMENT_TERM_VECTORS_SQL)
     size = rows[0][1]
     dense = np.zeros((len(rows), size))
     for i, (_, _, ids, ws) in enumerate(rows):
         dense[i, ids] = ws
-    _, s, vt = np.linalg.svd(dense, full_matrices=False)
+    u, s, vt = np.linalg.svd(dense, full_matrices=False)
+    return [r[0] for r in rows], dense, u, s, vt
+
+
+def test_lsa_matches_numpy_svd(spark, sf001, dense_svd):
+    import numpy as np
+
+    from tessera.plans import lsa
+
+    _, _, _, s, vt = dense_svd
     model = lsa.news_lsa(spark, sf001)
     k = model.k
     assert np.allclose(model.s, s[:k], rtol=1e-6, atol=1e-9)
@@ -187,6 +197,38 @@ def test_lsa_matches_numpy_svd(spark, sf001):
         assert abs(top[(c, 1)][1] - v.max()) < 1e-6
 
 
+def test_lsa_story_rankings_match_numpy(spark, sf001, dense_svd):
+    import numpy as np
+
+    from tessera.plans import lsa
+
+    newids, _, u, s, vt = dense_svd
+    k = lsa.news_lsa(spark, sf001).k
+    us, v = u[:, :k] * s[:k], vt[:k].T
+
+    def best(scores, n=10):
+        return sorted(range(len(newids)), key=lambda i: (-round(scores[i], 12), newids[i]))[:n]
+
+    for_term = lsa.lsa_stories_for_term(spark, sf001).orderBy("rank").collect()
+    expected = best(us @ v[0])
+    assert [r["newid"] for r in for_term] == [newids[i] for i in expected]
+    assert np.allclose([r["score"] for r in for_term], (us @ v[0])[expected], atol=1e-9)
+
+    idf = dict(duckdb_rows(sf001, f"SELECT term_id, idf FROM ({news.INVERSE_DOCUMENT_FREQUENCY_SQL})")[1])
+    q = np.zeros(v.shape[0])
+    for t in (0, 1, 2):
+        q[t] = idf[t]
+    scores = us @ (v.T @ q)
+    for_query = lsa.lsa_stories_for_query(spark, sf001).orderBy("rank").collect()
+    assert [r["newid"] for r in for_query] == [newids[i] for i in best(scores)]
+
+    tops = {(r["concept"], r["rank"]): r["newid"] for r in lsa.lsa_concept_top_stories(spark, sf001).collect()}
+    for c in range(3):
+        sign = 1.0 if vt[c][np.argmax(np.abs(vt[c]))] > 0 else -1.0
+        col = u[:, c] * sign
+        assert [tops[(c, r)] for r in range(1, 31)] == [newids[i] for i in best(col, 30)]
+
+
 def test_als_not_worse_than_user_means(spark, sf001):
     mse = ratings.book_ratings_als_error(spark, sf001).first()["mse"]
     baseline = duckdb_rows(sf001, f"""
