@@ -133,3 +133,8 @@ def test_tree_metrics_agree_with_confusion(spark, sf001):
     total = sum(r["n"] for r in conf)
     correct = sum(r["n"] for r in conf if r["label"] == r["prediction"])
     assert all(math.isclose(r["test_accuracy"], correct / total) for r in rows)
+
+
+def test_two_means_centroids(spark, sf001):
+    rows = conn.conn_kmeans_centroids(spark, sf001).collect()
+    assert sorted(r["cluster"] for r in rows) == [0, 1] and all(len(r["center"]) == 38 for r in rows)
