@@ -140,3 +140,9 @@ def nearest_center(features: str | Column, centers: Sequence[Sequence[float]]) -
     dists = F.transform(centers_col, lambda c: euclidean_distance(features, c))
     best = F.array_min(dists)
     return F.struct((F.array_position(dists, best) - 1).cast("int").alias("cluster"), best.alias("distance"))
+
+
+def parse_numbers(c: str | Column, type_: str = "double", strict: bool = False) -> Column:
+    """Convert text to ``type_``: malformed values become null, or fail the job when ``strict``."""
+    c = _col(c)
+    return F.trim(c).cast(type_) if strict else F.trim(c).try_cast(type_)

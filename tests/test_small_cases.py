@@ -231,3 +231,14 @@ def test_online_hinge_matches_a_local_replay(spark):
         expected.append(float(np.mean((scores > 0) == (y[6:] > 0))))
     assert [h["accuracy"] for h in history] == expected
     assert [h["n_train"] for h in history] == [2, 4, 6]
+
+
+def test_parse_numbers_strict_and_lenient(spark):
+    import pytest
+
+    from tessera.functions.columns import parse_numbers
+
+    df = spark.createDataFrame([(" 7 ",), ("x",)], "s string")
+    assert [r[0] for r in df.select(parse_numbers("s", "int")).collect()] == [7, None]
+    with pytest.raises(Exception):
+        df.select(parse_numbers("s", "int", strict=True)).collect()
