@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import text as T
 from tessera.operators.classify import train_online_hinge
 from tessera.operators.relational import dense_index
+from tessera.session import materialize
 from tessera.sources.records import news_stories as parse_news
 from tessera.sources.tables import load_table
 
@@ -30,6 +31,7 @@ class NewsCorpus:
         self.spark = spark
         self.folder = folder
         self.vocab_size = vocab_size
+        self._tf: DataFrame | None = None
 
     def files(self) -> DataFrame:
         return load_table(self.spark, self.folder, "news_sgml")
@@ -49,7 +51,14 @@ class NewsCorpus:
                              load_table(self.spark, self.folder, "stopwords", spread_rows=False))
 
     def tf(self) -> DataFrame:
-        return T.term_frequencies(self.terms(), "newid")
+        """Term frequencies, written once to the checkpoint folder.
+
+        Both the per-story totals and the vocabulary derive from this table, so the corpus is
+        parsed and lemmatized once instead of once per branch.
+        """
+        if self._tf is None:
+            self._tf = materialize(T.term_frequencies(self.terms(), "newid"), "news-tf")
+        return self._tf
 
     def dfs(self) -> DataFrame:
         return T.document_frequencies(self.tf(), "newid")
