@@ -7,6 +7,8 @@ partitioned once by its join key, and cut lineage with reliable checkpoints ever
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _cut(df: DataFrame, name: str = "graph-round") -> DataFrame:
 
 
 def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter: int = 500,
-             partitions: int | None = None, rounds_per_check: int = 4) -> DataFrame:
+             partitions: int | None = None, rounds_per_check: int = 4, max_block: int = 8) -> DataFrame:
     """Unnormalized PageRank: ``id, rank``.
 
     ``edges`` holds ``src, dst, n`` (``n`` parallel edges). Every vertex starts at ``reset`` and
@@ -45,7 +47,9 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
     a vertex without out-edges is lost. Rounds stop once no rank moved by more than
     ``tol · reset / (1 - reset)`` in the last round: the update contracts by ``1 - reset``, so the
     ranks are then within ``tol`` of the fixed point (and no rank moves by more than ``tol``).
-    The check runs every ``rounds_per_check`` rounds; extra rounds only move closer.
+    The first checks come every ``rounds_per_check`` rounds; later ones are spaced by the rounds
+    the observed per-round shrink of the change predicts are still needed (at most
+    ``max_block``). Extra rounds only move closer to the fixed point.
 
     Only vertices with in-edges carry a rank row; all others stay at ``reset``. The weighted
     edge table is hash-partitioned by ``src`` once and cached, and ranks come out of the
@@ -68,13 +72,13 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
 
     ranks = spark.createDataFrame([], "id string, rank double")
     ranks = ranks.select(F.col("id").cast(edges.schema["src"].dataType), "rank")
-    done = 0
+    done, block, last_delta = 0, rounds_per_check, None
     try:
         while done < max_iter:
-            for _ in range(rounds_per_check - 1):
+            for _ in range(block - 1):
                 ranks = step(ranks)
             last = step(ranks)
-            done += rounds_per_check
+            done += block
             paired = (last.join(ranks.withColumnRenamed("rank", "old"), "id", "full")
                       .select("id", F.coalesce("rank", base).alias("rank"), F.coalesce("old", base).alias("old")))
             paired = _cut(paired)
@@ -84,11 +88,25 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
                 vertices = edge_vertices(edges)
                 return (vertices.join(ranks, "id", "left")
                         .select("id", F.coalesce("rank", base).alias("rank")))
+            block = _next_block(last_delta, delta, block, stop_at, rounds_per_check, max_block)
+            last_delta = delta
         raise ConvergenceError(f"PageRank did not settle within {max_iter} rounds")
     finally:
         weighted.unpersist()
 
 
+def _next_block(previous: float | None, delta: float, block: int, target: float, default: int,
+                most: int) -> int:
+    """Rounds until the next convergence check, from the change's shrink per round so far."""
+    if previous is None or previous <= 0 or delta <= 0 or delta >= previous:
+        return default
+    per_round = (delta / previous) ** (1.0 / block)
+    if per_round >= 1.0:
+        return default
+    needed = math.ceil(math.log(target / delta) / math.log(per_round))
+    return max(1, min(most, needed))
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")),
                     F.sum(F.hash("lo", "hi").cast("decimal(38,0)"))).first()
