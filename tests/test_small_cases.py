@@ -242,3 +242,39 @@ def test_parse_numbers_strict_and_lenient(spark):
     assert [r[0] for r in df.select(parse_numbers("s", "int")).collect()] == [7, None]
     with pytest.raises(Exception):
         df.select(parse_numbers("s", "int", strict=True)).collect()
+
+
+def test_minibatch_hinge_matches_a_local_replay(spark):
+    import numpy as np
+
+    from tessera.operators.classify import BIAS_FEATURE, train_minibatch_hinge
+
+    # Made-up sparse examples: ids 0-5 train in three batches, ids 6-9 are held out.
+    rng = np.random.default_rng(5)
+    n_buckets, reg = 16, 1e-4
+    rows, labels = [], []
+    for i in range(10):
+        buckets = rng.choice(n_buckets, size=3, replace=False)
+        vals = rng.random(3)
+        vals /= np.linalg.norm(vals)
+        rows += [(i, int(b), float(v)) for b, v in zip(buckets, vals)]
+        labels.append((i, int(buckets.min() < 8), i // 2 if i < 6 else None))
+    feats = spark.createDataFrame(rows, "newid long, bucket int, value double")
+    examples = spark.createDataFrame(labels, "newid long, label int, batch_id int")
+    test_ids = spark.createDataFrame([(i,) for i in range(6, 10)], "newid long")
+    history = train_minibatch_hinge(spark, feats, examples, test_ids, reg=reg, n_buckets=n_buckets)
+
+    x = np.zeros((10, n_buckets))
+    for i, b, v in rows:
+        x[i, b] = v
+    y = np.array([1.0 if lab else -1.0 for _, lab, _ in labels])
+    w, bias, expected = np.zeros(n_buckets), 0.0, []
+    for t, batch in enumerate(range(3), start=1):
+        members = [2 * batch, 2 * batch + 1]
+        violators = [i for i in members if y[i] * (w @ x[i] + bias * BIAS_FEATURE) < 1]
+        eta = 1.0 / (reg * t)
+        w = w * (1 - eta * reg) + eta * sum((y[i] * x[i] for i in violators), np.zeros(n_buckets)) / 2
+        bias = bias * (1 - eta * reg) + eta * sum(y[i] for i in violators) * BIAS_FEATURE / 2
+        scores = x[6:] @ w + bias * BIAS_FEATURE
+        expected.append(float(np.mean((scores > 0) == (y[6:] > 0))))
+    assert [h["accuracy"] for h in history] == expected
