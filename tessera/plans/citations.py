@@ -160,3 +160,23 @@ def topic_pair_total(spark: SparkSession, folder: str) -> DataFrame:
 TOPIC_PAIR_TOTAL_SQL = f"""
 SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_pairs FROM ({TOPIC_COOCCURRENCE_COUNTS_SQL})
 """
+
+TOPIC_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+  t AS (SELECT DISTINCT unnest(topics) AS topic FROM ({MAJOR_TOPICS_SQL})),
+  p AS (SELECT topic_a, topic_b FROM ({TOPIC_COOCCURRENCE_COUNTS_SQL})),
+  e AS (SELECT topic_a AS a, topic_b AS b FROM p UNION ALL SELECT topic_b, topic_a FROM p),
+  cc(node, comp) USING KEY (node) AS (
+    SELECT topic, topic FROM t
+    UNION
+    (SELECT e.b AS node, min(c.comp) AS comp
+     FROM cc c JOIN e ON c.node = e.a JOIN recurring.cc r ON r.node = e.b
+     GROUP BY e.b, r.comp
+     HAVING min(c.comp) < r.comp))
+SELECT node AS topic, comp AS component FROM cc
+"""
+
+TOPIC_COMPONENT_SIZES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, component) AS INTEGER) AS pos, component, n
+FROM (SELECT component, count(*) AS n FROM ({TOPIC_COMPONENTS_SQL}) GROUP BY component)
+"""

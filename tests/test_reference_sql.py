@@ -97,3 +97,9 @@ def test_sink_folder_equals_valid_ints(spark, sf001):
 def test_summaries_match_duckdb(spark, sf001):
     assert_same_rows(links.link_graph_summary(spark, sf001), sf001, links.LINK_GRAPH_SUMMARY_SQL)
     assert_same_rows(citations.topic_pair_total(spark, sf001), sf001, citations.TOPIC_PAIR_TOTAL_SQL)
+
+
+def test_components_match_duckdb(spark, sf001):
+    assert_same_rows(citations.topic_components(spark, sf001), sf001, citations.TOPIC_COMPONENTS_SQL)
+    assert_same_rows(citations.topic_component_sizes(spark, sf001), sf001, citations.TOPIC_COMPONENT_SIZES_SQL)
+    assert_same_rows(links.link_graph_components(spark, sf001), sf001, links.LINK_GRAPH_COMPONENTS_SQL)
