@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.byte_bpe import encoding_digests
+from tessera.llm.language_model import scored_texts
 from tessera.llm.quality_rules import judged_documents
+from tessera.llm.rule_ensemble import scored_documents
 from tessera.llm.token_counts import token_counts
 from tessera.llm.token_store import stored_documents, write_token_store
 from tessera.llm.url_reputation import judged_pages
@@ -45,3 +47,13 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many vocabulary entries greedy longest-match splitting needs for every document."""
     return token_counts(load_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model of the corpus."""
+    return scored_texts(load_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality score of every document."""
+    return scored_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
