@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +47,48 @@ def with_text_columns(df: DataFrame, text: str, keep: Sequence[str], added: str,
     chosen = df.select(*[F.col(f"`{name}`") for name in keep],
                        F.col(f"`{text}`").alias(fresh_name(keep, "_text")))
     return chosen.mapInArrow(run, schema)
+
+
+def map_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], schema: str,
+               make: Callable[[], Callable[..., Sequence | None]]) -> DataFrame:
+    """Run a function on the rows of each group of equal integer ``keys``, many groups per task.
+
+    Rows are shuffled by ``keys`` and sorted by ``keys`` and ``order``. The function gets the other
+    columns of one group (NumPy arrays for numbers, lists for the rest) and returns one array per
+    output column, or None. Callers bound the size of a group; only one is held at a time.
+    """
+    names = [*keys, *[name for name in df.columns if name not in keys]]
+    n_keys = len(keys)
+    out_names = [field.name for field in T.StructType.fromDDL(schema)]
+
+    def plain(column: pa.ChunkedArray):
+        return column.to_numpy() if pa.types.is_integer(column.type) else column.to_pylist()
+
+    def run(batches):
+        compute, rest = make(), None
+
+        def results(table: pa.Table, bounds):
+            columns = [plain(column) for column in table.columns[n_keys:]]
+            found = [r for a, b in zip(bounds[:-1], bounds[1:], strict=True)
+                     if (r := compute(*[column[a:b] for column in columns])) is not None]
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.concat_arrays([pa.array(x) for x in column]) for column in zip(*found, strict=True)], names=out_names)
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            changed = np.zeros(table.num_rows, bool)
+            for column in table.columns[:n_keys]:
+                values = column.to_numpy()
+                changed[1:] |= values[1:] != values[:-1]
+            bounds = np.concatenate([[0], np.flatnonzero(changed)])
+            yield from results(table, bounds.tolist())
+            rest = table.slice(int(bounds[-1]))  # the last group may go on in the next batch
+        if rest is not None:
+            yield from results(rest, [0, rest.num_rows])
+
+    grouped = df.select(*names).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return grouped.mapInArrow(run, schema)

@@ -10,6 +10,7 @@ from tessera.llm.byte_bpe import encoding_digests
 from tessera.llm.language_model import scored_texts
 from tessera.llm.quality_rules import judged_documents
 from tessera.llm.rule_ensemble import scored_documents
+from tessera.llm.similar_sets import linked_documents
 from tessera.llm.token_counts import token_counts
 from tessera.llm.token_store import stored_documents, write_token_store
 from tessera.llm.url_reputation import judged_pages
@@ -57,3 +58,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learned quality score of every document."""
     return scored_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by four fifths or more."""
+    return linked_documents(load_table(spark, folder, "documents"))
