@@ -50,12 +50,13 @@ def with_text_columns(df: DataFrame, text: str, keep: Sequence[str], added: str,
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], schema: str,
-               make: Callable[[], Callable[..., Sequence | None]]) -> DataFrame:
+               make: Callable[[], Callable[..., Sequence | None]], together: bool = False) -> DataFrame:
     """Run a function on the rows of each group of equal integer ``keys``, many groups per task.
 
     Rows are shuffled by ``keys`` and sorted by ``keys`` and ``order``. The function gets the other
     columns of one group (NumPy arrays for numbers, lists for the rest) and returns one array per
-    output column, or None. Callers bound the size of a group; only one is held at a time.
+    output column, or None. Callers bound the size of a group. With ``together``, the function gets
+    all groups of a batch at once, for work that needs equal keys in one place but no more.
     """
     names = [*keys, *[name for name in df.columns if name not in keys]]
     n_keys = len(keys)
@@ -85,7 +86,7 @@ def map_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], schema:
                 values = column.to_numpy()
                 changed[1:] |= values[1:] != values[:-1]
             bounds = np.concatenate([[0], np.flatnonzero(changed)])
-            yield from results(table, bounds.tolist())
+            yield from results(table, bounds[[0, -1]].tolist() if together and len(bounds) > 1 else bounds.tolist())
             rest = table.slice(int(bounds[-1]))  # the last group may go on in the next batch
         if rest is not None:
             yield from results(rest, [0, rest.num_rows])

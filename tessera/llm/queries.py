@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.llm.byte_bpe import encoding_digests
 from tessera.llm.language_model import scored_texts
 from tessera.llm.quality_rules import judged_documents
+from tessera.llm.repeated_passages import removal_digests
 from tessera.llm.rule_ensemble import scored_documents
 from tessera.llm.similar_sets import linked_documents
 from tessera.llm.token_counts import token_counts
@@ -63,3 +64,8 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by four fifths or more."""
     return linked_documents(load_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every passage of 400 repeated bytes leaves of each document."""
+    return removal_digests(load_table(spark, folder, "documents"))
