@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.byte_bpe import encoding_digests
+from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.language_model import scored_texts
 from tessera.llm.quality_rules import judged_documents
 from tessera.llm.repeated_passages import removal_digests
@@ -69,3 +70,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every passage of 400 repeated bytes leaves of each document."""
     return removal_digests(load_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, word for word or slightly changed."""
+    return benchmark_matches(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark", False))
