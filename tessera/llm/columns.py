@@ -86,7 +86,9 @@ def map_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], schema:
                 values = column.to_numpy()
                 changed[1:] |= values[1:] != values[:-1]
             bounds = np.concatenate([[0], np.flatnonzero(changed)])
-            yield from results(table, bounds[[0, -1]].tolist() if together and len(bounds) > 1 else bounds.tolist())
+            if together:  # whole groups of some thousand rows at a time
+                bounds = bounds[np.unique(np.append(np.searchsorted(bounds, range(0, int(bounds[-1]), 2048)), len(bounds) - 1))]
+            yield from results(table, bounds.tolist())
             rest = table.slice(int(bounds[-1]))  # the last group may go on in the next batch
         if rest is not None:
             yield from results(rest, [0, rest.num_rows])
