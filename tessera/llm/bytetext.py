@@ -158,7 +158,7 @@ def word_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
     position = np.arange(len(hashes)) - offsets[:-1][texts]
     for k in range(width):
         following = np.zeros(len(hashes), np.uint64)
-        following[:len(hashes) - k] = hashes[k:]
+        following[:max(len(hashes) - k, 0)] = hashes[k:]
         if k:
             following[position + k >= counts[texts]] = 0  # only whole short texts end early
         mixed = mix(mixed + following + np.uint64(k + 1))

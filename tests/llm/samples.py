@@ -17,4 +17,5 @@ def documents(spark, texts, first_id=1):
 def made_up_words(n, seed=1, choices=4000):
     """``n`` random words from a made-up vocabulary."""
     rng = random.Random(seed)
-    return ["w" + format(rng.randrange(choices), "x") for _ in range(n)]
+    letters = str.maketrans("0123456789", "ghijklmnop")
+    return ["w" + format(rng.randrange(choices), "x").translate(letters) for _ in range(n)]

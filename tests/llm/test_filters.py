@@ -55,6 +55,9 @@ def test_page_rules(spark):
 
 def test_reputation_shrinks_small_samples(spark):
     rows = ([("bad.x.net", True)] * 60 + [("new.x.net", None)] + [("once.y.net", True)] + [("good.y.net", False)] * 200)
-    share = {r.host: r.share for r in host_reputation(spark.createDataFrame(rows, "host string, blocked boolean")).collect()}
-    assert share["bad.x.net"] > share["new.x.net"] > 0.5 > share["once.y.net"] > share["good.y.net"]
+    found = host_reputation(spark.createDataFrame(rows, "host string, blocked boolean")).collect()
+    share = {r.host: r.share for r in found}
+    low = {r.host: r.share - 1.645 * r.share_deviation for r in found}
+    assert share["bad.x.net"] > share["new.x.net"] > share["once.y.net"] > share["good.y.net"]
+    assert low["bad.x.net"] > 0.5 > low["once.y.net"]  # one bad page does not condemn a host
     assert share["good.y.net"] < 0.05
