@@ -16,7 +16,7 @@ DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 # A whole-line integer: optional sign and ASCII digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A numeric character reference, decimal or hexadecimal.
-NUMERIC_ENTITY_PATTERN = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
+ENTITY_PATTERN = "&(#[0-9]+|#[xX][0-9a-fA-F]+|lt|gt|quot|apos|amp);"
 
 # Whitespace characters, spelled out so every engine agrees: ASCII tab to carriage return, the
 # four information separators, space, next line, no-break space and the Unicode space separators.
@@ -80,28 +80,30 @@ def unit_fraction(seed: int | str, key: str | Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / float(16**8)
 
 
-def decode_numeric_entities(c: str | Column) -> Column:
-    """Replace decimal and hexadecimal character references by the characters they name."""
-    c = _col(c)
-    pieces = F.split(c, NUMERIC_ENTITY_PATTERN, -1)
-    codes = F.regexp_extract_all(c, F.lit(NUMERIC_ENTITY_PATTERN), 1)
-
-    def to_char(g: Column) -> Column:
-        number = F.when(F.lower(F.substring(g, 1, 1)) == "x", F.conv(F.substring(g, 2, 16), 16, 10)).otherwise(g)
-        return F.decode(F.unhex(F.lpad(F.hex(number.cast("bigint")), 8, "0")), "UTF-32")
+def decode_entities(c: str | Column) -> Column:
+    """Decode &lt; &gt; &quot; &apos; &amp; and numeric references in one pass.
 
-    chars = F.concat(F.transform(codes, to_char), F.array(F.lit("")))
+    Decoded text is not decoded again, so ``&#38;lt;`` gives ``&lt;``. References to numbers that
+    are no characters stay as they are.
+    """
+    c = _col(c)
+    pieces = F.split(c, ENTITY_PATTERN, -1)
+    names = F.regexp_extract_all(c, F.lit(ENTITY_PATTERN), 1)
+
+    def to_char(name: Column) -> Column:
+        digits = F.regexp_extract(name, "^#[xX]?0*([0-9a-fA-F]*)$", 1)
+        number = F.when(F.length(digits) > 7, F.lit(None)).when(
+            F.lower(F.substring(name, 2, 1)) == "x", F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
+        known = number.between(0, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(F.when(known, number)), 8, "0")), "UTF-32")
+        for entity, text in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("amp", "&")):
+            char = F.when(name == entity, text).otherwise(char)
+        return F.coalesce(char, F.concat(F.lit("&"), name, F.lit(";")))
+
+    chars = F.concat(F.transform(names, to_char), F.array(F.lit("")))
     return F.array_join(F.zip_with(pieces, chars, lambda p, ch: F.concat(p, ch)), "")
 
 
-def decode_entities(c: str | Column) -> Column:
-    """Decode &lt; &gt; &quot; &apos; &amp; and numeric references; &amp; goes last."""
-    out = decode_numeric_entities(c)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
-
-
 def collapse_whitespace(c: str | Column) -> Column:
     """Every run of whitespace (see ``WHITESPACE_CLASS``) becomes one space; nothing is trimmed."""
     return F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")

@@ -44,9 +44,10 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
 
     ``edges`` holds ``src, dst, n`` (``n`` parallel edges). Every vertex starts at ``reset`` and
     each round sets ``r(v) = reset + (1 - reset) · Σ r(u) · n(u, v) / outdeg(u)``; rank reaching
-    a vertex without out-edges is lost. Rounds stop once no rank moved by more than
-    ``tol · reset / (1 - reset)`` in the last round: the update contracts by ``1 - reset``, so the
-    ranks are then within ``tol`` of the fixed point (and no rank moves by more than ``tol``).
+    a vertex without out-edges is lost. Rounds stop once all changes of the last
+    round together stay within ``tol · reset / (1 - reset)``: each round shrinks their sum by
+    ``1 - reset`` at least, so every rank is then within ``tol`` of the fixed point. The largest
+    single change would not do, as many small ones can still flow together in one vertex.
     The first checks come every ``rounds_per_check`` rounds; later ones are spaced by the rounds
     the observed per-round shrink of the change predicts are still needed (at most
     ``max_block``). Extra rounds only move closer to the fixed point.
@@ -82,7 +83,7 @@ def pagerank(edges: DataFrame, reset: float = 0.15, tol: float = 1e-4, max_iter:
             paired = (last.join(ranks.withColumnRenamed("rank", "old"), "id", "full")
                       .select("id", F.coalesce("rank", base).alias("rank"), F.coalesce("old", base).alias("old")))
             paired = _cut(paired)
-            delta = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            delta = paired.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             ranks = paired.select("id", "rank")
             if delta is None or delta <= stop_at:
                 vertices = edge_vertices(edges)
@@ -127,7 +128,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
          .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
          .distinct())
     e = _cut(e)
-    before = _fingerprint(e)
+    before, kept = _fingerprint(e), []
     for round_no in range(1, max_rounds + 1):
         # Large star: attach every larger neighbour of a node to the node's smallest neighbour.
         mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
@@ -140,9 +141,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                  .where(F.col("hi") != F.col("lo"))
                  .union(mins2.select("hi", F.col("m").alias("lo")))
                  .distinct())
-        e = _cut(small) if round_no % checkpoint_every == 0 else small.persist()
+        if round_no % checkpoint_every == 0:
+            e = _cut(small)
+            while kept:  # written rounds no longer need the cached ones before them
+                kept.pop().unpersist()
+        else:
+            e = small.persist()
+            kept.append(e)
         after = _fingerprint(e)
         if after == before:
+            if kept:
+                e = _cut(e)
+                while kept:
+                    kept.pop().unpersist()
             labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
             return (vertices.select("id").distinct().join(labels, "id", "left")
                     .select("id", F.coalesce("component", "id").alias("component")))

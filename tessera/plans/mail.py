@@ -38,7 +38,7 @@ def line_search_counts(spark: SparkSession, folder: str, needles=NEEDLES) -> Dat
 
     def matching(needle: str) -> F.Column:
         return F.size(F.filter("lines", lambda line: line.contains(needle)))
-    counts = files.agg(*[F.sum(matching(nd)).cast("bigint").alias(f"n{i}") for i, nd in enumerate(needles)])
+    counts = files.agg(*[F.coalesce(F.sum(matching(nd)), F.lit(0)).cast("bigint").alias(f"n{i}") for i, nd in enumerate(needles)])
     pairs = F.array(*[F.struct(F.lit(nd).alias("needle"), F.col(f"n{i}").alias("n_lines"))
                       for i, nd in enumerate(needles)])
     return counts.select(F.inline(pairs))

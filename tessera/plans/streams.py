@@ -7,24 +7,29 @@ returns the sink read back as a table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
+from tessera.sources.tables import table_path
 from tessera.streaming import ops
 from tessera.streaming import runner as RN
 
-TABLE_GLOB = "stream_lines.parquet"
+# A glob that matches only the table itself, so a single file and a folder of part files both stream.
+TABLE_GLOB = "stream_lines.parque[t]"
 WINDOW = "3 seconds"
 SLIDE = "1 second"
-# Late rows arrive up to 10 minutes behind; a 15-minute watermark keeps every one of them.
-COMPLETE_WATERMARK = "15 minutes"
+ARRIVAL_SLICES = 6
+# Jobs that promise a complete result keep all windows open: any watermark could drop a late row.
 # The unbounded job trades completeness for bounded state: rows later than this are dropped.
 LATE_WATERMARK = "1 minute"
 
 
 def _run_append(spark: SparkSession, folder: str, build, schema: str, name: str, glob: str = TABLE_GLOB) -> DataFrame:
     sink = scratch_path(spark, f"{name}-sink")
-    RN.run_append(build(RN.line_stream(spark, folder, glob)), sink, scratch_path(spark, f"{name}-checkpoint"))
+    RN.run_append(build(RN.line_stream(spark, os.path.join(folder, glob))), sink, scratch_path(spark, f"{name}-checkpoint"))
     return RN.read_appended(spark, sink, schema)
 
 
@@ -56,7 +61,7 @@ def stream_sink_folder(spark: SparkSession, folder: str, sink: str | None = None
     """
     sink = sink or scratch_path(spark, "int-lines")
     checkpoint = checkpoint or scratch_path(spark, "int-lines-checkpoint")
-    RN.run_append(ops.valid_ints(RN.line_stream(spark, folder, TABLE_GLOB)), sink, checkpoint)
+    RN.run_append(ops.valid_ints(RN.line_stream(spark, os.path.join(folder, TABLE_GLOB))), sink, checkpoint)
     return RN.read_appended(spark, sink, "seq bigint, ts timestamp, n int")
 
 
@@ -72,31 +77,49 @@ def _run_keyed(spark: SparkSession, stream: DataFrame, schema: str, name: str) -
 
 def stream_window_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Even-adds, odd-replaces fold over sliding 3-second windows of port 7777 integers."""
-    values = ops.valid_ints(RN.line_stream(spark, folder, TABLE_GLOB))
-    return _run_keyed(spark, ops.window_fold(values, WINDOW, SLIDE, COMPLETE_WATERMARK), FOLD_SCHEMA, "fold")
+    values = ops.valid_ints(RN.line_stream(spark, os.path.join(folder, TABLE_GLOB)))
+    return _run_keyed(spark, ops.window_fold(values, WINDOW, SLIDE), FOLD_SCHEMA, "fold")
 
 
 def stream_window_sum(spark: SparkSession, folder: str) -> DataFrame:
     """64-bit sum over sliding 3-second windows of port 7777 integers."""
-    values = ops.valid_ints(RN.line_stream(spark, folder, TABLE_GLOB))
-    return _run_keyed(spark, ops.window_sum(values, WINDOW, SLIDE, COMPLETE_WATERMARK), SUM_SCHEMA, "sum")
+    values = ops.valid_ints(RN.line_stream(spark, os.path.join(folder, TABLE_GLOB)))
+    return _run_keyed(spark, ops.window_sum(values, WINDOW, SLIDE), SUM_SCHEMA, "sum")
+
+
+def arrival_files(spark: SparkSession, folder: str, slices: int = ARRIVAL_SLICES) -> tuple[str, int]:
+    """Lay the received lines out as files in order of arrival; returns the folder and files per slice.
+
+    A file stream takes files by age, so each slice of arrival numbers is written after the one
+    before it, by as many tasks as the session has cores.
+    """
+    rows = spark.read.parquet(table_path(folder, "stream_lines"))
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    low, high = low or 0, high or 0
+    width, files = (high - low) // slices + 1, spark.sparkContext.defaultParallelism
+    target = scratch_path(spark, "stream-arrivals")
+    for k in range(slices):
+        part = rows.where((F.col("seq") >= low + k * width) & (F.col("seq") < low + (k + 1) * width))
+        part.repartition(files).write.mode("append").parquet(target)
+    return target, files
 
 
 def stream_event_time_windows(spark: SparkSession, folder: str, watermark: str = LATE_WATERMARK) -> DataFrame:
     """The windowed fold for an unbounded stream: append mode behind a watermark.
 
-    Each window is emitted once, when the watermark passes its end; rows later than the
-    watermark are dropped and windows still open at the end of the input are not emitted.
+    Lines come in several micro-batches, in order of arrival. Each window is emitted once, when the
+    watermark passes its end; rows that arrive later than that are dropped, and windows still open
+    at the end of the input are not emitted.
     """
-    values = ops.valid_ints(RN.line_stream(spark, folder, TABLE_GLOB))
+    source, files = arrival_files(spark, folder)
+    values = ops.valid_ints(RN.line_stream(spark, source, files))
     folded = ops.window_fold(values, WINDOW, SLIDE, watermark)
     sink = scratch_path(spark, "event-time-sink")
     RN.run_append(folded, sink, scratch_path(spark, "event-time-checkpoint"))
     return RN.read_appended(spark, sink, FOLD_SCHEMA)
 
 
-def checkpointed_window_fold(spark: SparkSession, source: str, glob: str = "*.parquet",
-                             max_files_per_trigger: int = 1) -> tuple[DataFrame, int]:
+def checkpointed_window_fold(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> tuple[DataFrame, int]:
     """The windowed fold run as a checkpointed stream that is stopped and resumed.
 
     ``source`` is a folder of line files; each micro-batch takes ``max_files_per_trigger`` of
@@ -106,12 +129,17 @@ def checkpointed_window_fold(spark: SparkSession, source: str, glob: str = "*.pa
     checkpoint = scratch_path(spark, "fold-restart-checkpoint")
 
     def make():
-        values = ops.valid_ints(RN.line_stream(spark, source, glob, max_files_per_trigger))
-        return ops.window_fold(values, WINDOW, SLIDE, COMPLETE_WATERMARK)
+        values = ops.valid_ints(RN.line_stream(spark, source, max_files_per_trigger))
+        return ops.window_fold(values, WINDOW, SLIDE)
     first = RN.run_update_with_restart(make, sink, checkpoint)
     return RN.read_latest(spark, sink, ["window_start"], FOLD_SCHEMA), first
 
 
+def stream_checkpoint_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The windowed fold over several micro-batches, stopped after one and resumed from its checkpoint."""
+    return checkpointed_window_fold(spark, *arrival_files(spark, folder))[0]
+
+
 # The same results stated in SQL for DuckDB over the raw tables (views named after the tables); the tests compare them.
 STREAM_VALID_INTS_SQL = """
 SELECT seq, ts, CAST(v AS INTEGER) AS n

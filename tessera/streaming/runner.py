@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "seq bigint, ts timestamp, port int, line string"
 
 
-def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None, schema: str = LINE_SCHEMA) -> DataFrame:
-    """Parquet files of received lines in ``folder`` as a stream (new files are new input)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                schema: str = LINE_SCHEMA) -> DataFrame:
+    """Parquet files of received lines at ``path`` (a folder or a glob) as a stream; new files are new input."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
