@@ -95,7 +95,9 @@ class Head(NamedTuple):
 
 def vocabulary_head(totals: DataFrame) -> Head:
     """Gather the ``HEAD`` most frequent tokens and the totals of each class."""
-    top = totals.orderBy(F.desc("n"), "key").limit(HEAD).toPandas()
+    # Written first: collecting a sorted limit directly would send every partition's head to the driver.
+    top = materialize(totals.orderBy(F.desc("n"), "key").limit(HEAD), "frequent-tokens").toPandas()
+    top = top.sort_values(["n", "key"], ascending=[False, True])
     kinds = top["kind"].to_numpy(np.int64, copy=True)
     own = np.flatnonzero(kinds != _END)[:FREQUENT]
     by_ending = totals.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
