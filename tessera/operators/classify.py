@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from time import perf_counter
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import double_array_literal, unit_fraction
 from tessera.operators.relational import right_size
+from tessera.session import materialize
 
 
 def as_vector(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
@@ -232,13 +234,12 @@ def train_minibatch_hinge(spark: SparkSession, feats: DataFrame, examples: DataF
 def _sum_partials(partials: DataFrame) -> dict[tuple[int, float], np.ndarray]:
     """Sum per-partition partial arrays by (group, class) on the executors; return the totals.
 
-    The result has one array per (group, class): a bounded model-sized payload.
+    Each position is summed by a built-in aggregation, which combines before the shuffle, so no task
+    holds all partial arrays of a model. The result is a bounded, model-sized payload.
     """
-    def add(pdf):
-        total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
-        return pdf.iloc[:1][["grp", "cls"]].assign(vals=[total.tolist()])
-    summed = partials.groupBy("grp", "cls").applyInPandas(add, "grp int, cls double, vals array<double>")
-    return {(int(r["grp"]), float(r["cls"])): np.asarray(r["vals"]) for r in summed.collect()}
+    summed = (partials.select("grp", "cls", F.posexplode("vals").alias("pos", "val"))
+              .groupBy("grp", "cls", "pos").agg(F.sum("val").alias("val")).toPandas().sort_values("pos"))
+    return {(int(g), float(c)): part["val"].to_numpy() for (g, c), part in summed.groupby(["grp", "cls"])}
 
 
 def fit_ovr_linear_svms(df: DataFrame, group_col: str, reg: float = 0.01, max_iter: int = 25,
@@ -418,6 +419,25 @@ def _batch_sgd(w0: np.ndarray, b0: float, t0: int, reg: float, order_col: str, i
 def train_online_hinge(spark: SparkSession, feats: DataFrame, examples: DataFrame, test_ids: DataFrame,
                        id_col: str = "newid", order_col: str = "idx", reg: float = 1e-4,
                        n_buckets: int = 2**18) -> list[dict]:
+    """The history of :func:`online_hinge_model`: one entry per trained batch."""
+    return online_hinge_model(spark, feats, examples, test_ids, id_col, order_col, reg, n_buckets)[0]
+
+
+def predict_hinge(examples: DataFrame, feats: DataFrame, weights: DataFrame, id_col: str = "newid") -> DataFrame:
+    """Add the margin ``m`` to each example, above 0 for the positive class.
+
+    ``weights`` is a table of ``bucket, weight`` whose bucket -1 holds the intercept, which alone
+    decides for examples without features.
+    """
+    intercept = weights.where("bucket = -1").first()["weight"]
+    table = weights.where("bucket >= 0").withColumnRenamed("weight", "w")
+    margins = _margins(feats, table, intercept / BIAS_FEATURE, id_col)
+    return examples.join(margins, id_col, "left").withColumn("m", F.coalesce("m", F.lit(intercept)))
+
+
+def online_hinge_model(spark: SparkSession, feats: DataFrame, examples: DataFrame, test_ids: DataFrame,
+                       id_col: str = "newid", order_col: str = "idx", reg: float = 1e-4,
+                       n_buckets: int = 2**18) -> tuple[list[dict], list[tuple[int, float]]]:
     """Train one linear hinge-loss model batch by batch with per-example SGD steps.
 
     Each batch (bounded by the batch size) is sent to one task with the current weights; the
@@ -425,6 +445,10 @@ def train_online_hinge(spark: SparkSession, feats: DataFrame, examples: DataFram
     ``w ← (1 - ηλ)·w + η·y·x`` when ``y·(w·x + b) < 1`` with ``η = 1 / (1 + λ·t)``, and returns
     the weights' common scale factor and the sparse changes. The held-out set is scored after
     every batch with a broadcast weight table. Empty batches are skipped.
+
+    Returns the history, with the seconds since training began, and the final ``(bucket, weight)``
+    pairs: all non-zero weights and the intercept as bucket -1 (nothing if no batch was trained).
+    Features are written once in one folder per batch, so each step reads its own batch only.
     """
     w = np.zeros(n_buckets)
     state = {"bias": 0.0, "t": 0}
@@ -437,9 +461,10 @@ def train_online_hinge(spark: SparkSession, feats: DataFrame, examples: DataFram
     sizes = {r["batch_id"]: (r["n"], r["pos"]) for r in
              train.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"),
                                            F.sum((F.col("y") > 0).cast("int")).alias("pos")).collect()}
-    rows = (train.join(feats, id_col, "left")
-            .select("batch_id", id_col, order_col, "y", "bucket", "value").persist())
+    rows = materialize(train.join(feats, id_col, "left")
+                       .select("batch_id", id_col, order_col, "y", "bucket", "value"), "training-batches", "batch_id")
     history, seen, seen_pos = [], 0, 0
+    start = perf_counter()
     for batch_id in sorted(sizes):
         n_b, pos_b = sizes[batch_id]
         sgd = _batch_sgd(w.copy(), state["bias"], state["t"], reg, order_col, id_col)
@@ -462,6 +487,9 @@ def train_online_hinge(spark: SparkSession, feats: DataFrame, examples: DataFram
                .agg(F.avg(((F.coalesce("m", F.lit(state["bias"] * BIAS_FEATURE)) > 0).cast("double") * 2 - 1
                            == F.col("y")).cast("double"))).first()[0])
         history.append({"batch_id": int(batch_id), "n_train": seen, "n_train_positive": seen_pos,
-                        "n_test": n_test, "n_test_positive": n_test_pos, "accuracy": float(acc or 0.0)})
-    rows.unpersist()
-    return history
+                        "n_test": n_test, "n_test_positive": n_test_pos, "accuracy": float(acc or 0.0),
+                        "seconds": perf_counter() - start})
+    for cached in (test, test_feats, train):
+        cached.unpersist()
+    final = [(-1, state["bias"] * BIAS_FEATURE)] + [(int(i), float(w[i])) for i in np.nonzero(w)[0]]
+    return history, final if history else []

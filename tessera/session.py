@@ -62,12 +62,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "tessera", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint folder and read it back.
 
+    With ``partition_by``, rows of each value of that column lie in a folder of their own, so a
+    filter on it reads nothing else.
+
     This cuts the lineage like a reliable checkpoint, survives lost executors (the data is on
     shared storage), and computes the plan only once.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    if partition_by:
+        df.repartition(partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -160,10 +160,15 @@ def citation_topics(records: DataFrame, flag: str = "Y") -> DataFrame:
     """Major-topic descriptor names of citation records: ``byte_pos, pmid, topics``.
 
     Texts of ``DescriptorName`` elements at any depth whose ``MajorTopicYN`` is ``flag``, in
-    document order, XML-unescaped. Records without such a descriptor drop.
+    document order, XML-unescaped. Records without such a descriptor drop, and so do records that
+    do not end with the element they begin with. Regular expressions read each record without
+    building a tree, and no broken record can end the job.
     """
-    path = f'//DescriptorName[@MajorTopicYN="{flag}"]/text()'
-    return (records.select("byte_pos",
-                           F.expr("xpath_long(xml, '//PMID')").alias("pmid"),
-                           F.expr(f"xpath(xml, '{path}')").alias("topics"))
+    xml = F.regexp_replace("xml", r"(?s)<!--.*?-->", "")
+    whole = F.col("xml").rlike(r"(?s)^\s*(?:<\?xml[^>]*>\s*)?<([\w:.-]+)[\s>].*</\1\s*>\s*\z")
+    names = F.regexp_extract_all(
+        "xml", F.lit(rf"<DescriptorName\b[^>]*\bMajorTopicYN=[\"']{flag}[\"'][^>]*>([^<]+)</DescriptorName>"), 1)
+    return (records.select("byte_pos", xml.alias("xml")).where(whole)
+            .select("byte_pos", F.regexp_extract("xml", r"<PMID\b[^>]*>\s*([0-9]+)\s*</PMID>", 1).try_cast("bigint").alias("pmid"),
+                    F.transform(names, decode_entities).alias("topics"))
             .where(F.size("topics") > 0))
