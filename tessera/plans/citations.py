@@ -51,6 +51,24 @@ def topic_cooccurrence_counts(spark: SparkSession, folder: str) -> DataFrame:
     return topic_pairs(major_topics(spark, folder)).groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("n"))
 
 
+def topic_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-squared (without continuity correction) of each topic pair over all records.
+
+    ``topic_a, topic_b, n, n_a, n_b, expected, chi_squared``; a topic counts once per record, and
+    the statistic is null when either topic is in every record.
+    """
+    records = materialize(major_topics(spark, folder).select(F.array_distinct("topics").alias("topics")), "record-topics")
+    total = F.lit(records.count()).cast("double")
+    sizes = records.select(F.explode("topics").alias("topic")).groupBy("topic").agg(F.count(F.lit(1)).alias("size"))
+    pairs = (topic_pairs(records).groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("n"))
+             .join(sizes.select(F.col("topic").alias("topic_a"), F.col("size").alias("n_a")), "topic_a")
+             .join(sizes.select(F.col("topic").alias("topic_b"), F.col("size").alias("n_b")), "topic_b"))
+    product = F.col("n_a").cast("double") * F.col("n_b")
+    others = (total - F.col("n_a")) * (total - F.col("n_b"))
+    chi = F.when(others > 0, total * F.pow(F.col("n") * total - product, F.lit(2.0)) / (product * others))
+    return pairs.select("topic_a", "topic_b", "n", "n_a", "n_b", (product / total).alias("expected"), chi.alias("chi_squared"))
+
+
 def total_pair_occurrences(spark: SparkSession, folder: str) -> int:
     return topic_cooccurrence_counts(spark, folder).agg(F.sum("n")).first()[0] or 0
 
@@ -180,3 +198,13 @@ TOPIC_COMPONENT_SIZES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n DESC, component) AS INTEGER) AS pos, component, n
 FROM (SELECT component, count(*) AS n FROM ({TOPIC_COMPONENTS_SQL}) GROUP BY component)
 """
+
+TOPIC_ASSOCIATIONS_SQL = f"""
+WITH r AS (SELECT byte_pos, list_distinct(topics) AS t FROM ({MAJOR_TOPICS_SQL})),
+     s AS (SELECT topic, count(*) AS size FROM (SELECT unnest(t) AS topic FROM r) GROUP BY topic),
+     c AS (SELECT CAST(count(*) AS DOUBLE) AS total FROM r)
+SELECT topic_a, topic_b, n, a.size AS n_a, b.size AS n_b, a.size * b.size / total AS expected,
+       CASE WHEN a.size < total AND b.size < total THEN total * pow(n * total - a.size * b.size, 2)
+            / (a.size * b.size * (total - a.size) * (total - b.size)) END AS chi_squared
+FROM ({TOPIC_COOCCURRENCE_COUNTS_SQL}) JOIN s a ON a.topic = topic_a JOIN s b ON b.topic = topic_b, c
+"""

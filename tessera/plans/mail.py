@@ -63,11 +63,19 @@ def hashed_term_counts(spark: SparkSession, folder: str, n_buckets: int = HASH_B
     return T.hashed_counts(corpus, "path", T.space_tokens(F.col("text")), n_buckets)
 
 
+SPAM_FILTERS = {"logistic": C.fit_logistic, "naive_bayes": C.fit_naive_bayes, "tree": C.fit_decision_tree}
+
+
+def mail_vectors(files: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Add ``vec``, the unit-length hashed word counts of each file's ``text`` (null: empty)."""
+    tokens = files.withColumn("tokens", T.space_tokens(F.coalesce("text", F.lit(""))))
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=n_buckets).transform(tokens)
+    return Normalizer(inputCol="tf", outputCol="vec", p=2.0).transform(tf)
+
+
 def spam_examples(spark: SparkSession, folder: str, n_buckets: int = HASH_BUCKETS) -> DataFrame:
     """Unit-length hashed word counts with a seeded 80/20 split by path."""
-    corpus = mail_corpus(spark, folder).withColumn("tokens", T.space_tokens(F.col("text")))
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=n_buckets).transform(corpus)
-    vec = Normalizer(inputCol="tf", outputCol="vec", p=2.0).transform(tf)
+    vec = mail_vectors(mail_corpus(spark, folder), n_buckets)
     split = C.hash_split("path", SEED, (0.8, 0.2), ("train", "test"))
     return vec.select("path", "label", "vec", split.alias("split"))
 
@@ -77,13 +85,8 @@ def spam_filter_models(spark: SparkSession, folder: str) -> DataFrame:
     data = spam_examples(spark, folder).persist()
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    fits = {
-        "logistic": lambda: C.fit_logistic(train),
-        "naive_bayes": lambda: C.fit_naive_bayes(train),
-        "tree": lambda: C.fit_decision_tree(train, "gini", 5, 32),
-    }
-    names = list(fits)
-    models = C.run_parallel([fits[n] for n in names], 3)
+    names = list(SPAM_FILTERS)
+    models = C.run_parallel([lambda fit=fit: fit(train) for fit in SPAM_FILTERS.values()], 3)
     parts = []
     for name, model in zip(names, models):
         scored = model.transform(test)
@@ -96,6 +99,21 @@ def spam_filter_models(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def unsorted_mail_triage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort the mail files outside the ham and spam folders: ``path, model, prediction``.
+
+    The filter with the best held-out accuracy (ties: the first listed) is fitted again on all
+    sorted files. Only a file's content decides, so equal contents get equal predictions.
+    """
+    accuracy = {r["model"]: r["accuracy"] or 0.0 for r in spam_filter_models(spark, folder).collect()}
+    best = max(SPAM_FILTERS, key=accuracy.get)
+    model = SPAM_FILTERS[best](mail_vectors(mail_corpus(spark, folder)).persist())
+    is_sorted = F.col("path").startswith("mail/ham/") | F.col("path").startswith("mail/spam/")
+    unsorted = load_table(spark, folder, "mail_files").where(~F.coalesce(is_sorted, F.lit(False)))
+    scored = model.transform(mail_vectors(unsorted.select("path", F.col("content").alias("text"))))
+    return scored.select("path", F.lit(best).alias("model"), "prediction")
+
+
 # The same results stated in SQL for DuckDB over the raw tables (views named after the tables); the tests compare them.
 MAIL_CORPUS_SQL = """
 SELECT path, content AS text, 0.0 AS label FROM mail_files WHERE starts_with(path, 'mail/ham/')

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as T
-from tessera.operators.classify import train_online_hinge
+from tessera.operators.classify import online_hinge_model
 from tessera.operators.relational import dense_index
 from tessera.session import materialize
 from tessera.sources.records import news_stories as parse_news
@@ -174,9 +174,9 @@ def hashed_text_features(spark: SparkSession, folder: str, n_buckets: int = HASH
     return T.unit_scale(counts, "newid").select("newid", "bucket", "value")
 
 
-def news_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDOUT_SIZE,
-                          batch_size: int = BATCH_SIZE, n_buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Held-out accuracy of an acq classifier after each training batch of ``batch_size`` stories.
+def train_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDOUT_SIZE, batch_size: int = BATCH_SIZE,
+                           n_buckets: int = HASH_BUCKETS) -> tuple[list[dict], list[tuple[int, float]]]:
+    """History and final weights of an acq classifier trained batch by batch.
 
     Stories are hashed into ``n_buckets`` unit-length word counts; one linear hinge-loss model
     is updated with each non-empty batch in reading order and scored on the first ``holdout``
@@ -186,14 +186,39 @@ def news_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDO
     counts = T.hashed_counts(examples, "newid", T.word_tokens(F.col("text")), n_buckets)
     feats = T.unit_scale(counts, "newid").persist()
     test_ids = examples.where(F.col("split") == "test").select("newid")
-    history = train_online_hinge(spark, feats, examples.select("newid", "idx", "label", "batch_id"), test_ids,
+    trained = online_hinge_model(spark, feats, examples.select("newid", "idx", "label", "batch_id"), test_ids,
                                  n_buckets=n_buckets)
+    feats.unpersist()
+    examples.unpersist()
+    return trained
+
+
+def news_topic_classifier(spark: SparkSession, folder: str, holdout: int = HOLDOUT_SIZE,
+                          batch_size: int = BATCH_SIZE, n_buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Held-out accuracy of an acq classifier after each training batch of ``batch_size`` stories."""
+    history, _ = train_topic_classifier(spark, folder, holdout, batch_size, n_buckets)
     schema = ("batch_id int, n_train bigint, n_train_positive bigint, n_test bigint, "
               "n_test_positive bigint, accuracy double")
     cols = ["batch_id", "n_train", "n_train_positive", "n_test", "n_test_positive", "accuracy"]
     return spark.createDataFrame([tuple(h[c] for c in cols) for h in history], schema)
 
 
+def news_classifier_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained classifier: ``bucket, weight``, with the intercept as bucket -1.
+
+    Score stories with ``predict_hinge`` on features hashed as in :func:`hashed_text_features`.
+    """
+    return spark.createDataFrame(train_topic_classifier(spark, folder)[1], "bucket int, weight double")
+
+
+def news_accuracy_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy and stories learned per second against the training time so far."""
+    rows = [(h["batch_id"], h["n_train"], h["accuracy"], h["seconds"], h["n_train"] / h["seconds"])
+            for h in train_topic_classifier(spark, folder)[0]]
+    return spark.createDataFrame(rows, "batch_id int, n_train bigint, accuracy double, seconds double, "
+                                       "stories_per_second double")
+
+
 # The same results stated in SQL for DuckDB over the raw tables (views named after the tables); the tests compare them.
 _ENTITY = r"&#([0-9]+|[xX][0-9a-fA-F]+);"
 _WS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
