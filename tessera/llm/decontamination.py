@@ -1,12 +1,10 @@
 """Finding benchmark items in documents, also when some of their words were changed.
 
-An item is found where a passage differs from it by an edit distance of at most a fifth of its
-words (case and punctuation aside). Edit distance has no direct hashing scheme, so word sequences
-are embedded by random walks: at each step the walk notes the current word and a random bit of that
-word decides whether it moves on. Few edits then change few steps, and hashing a sample of the steps
-makes similar windows collide. Windows are as long as the items of their size class allow; they
-start at every few words of a document and at every word of an item, so each item gets several
-chances per repetition. Exact edit distances decide all candidates.
+An item is found wherever a passage differs from it by an edit distance of at most a fifth of its
+words (case and punctuation aside). Each edit touches at most one of several disjoint parts of an
+item, so an item that allows ``k`` edits is cut into ``k + 1`` runs of words: every passage within
+the distance holds one of them unchanged. All runs are looked up at every word of every document,
+so no passage is missed, and exact edit distances decide the candidates.
 """
 
 from __future__ import annotations
@@ -22,10 +20,9 @@ from tessera.llm.bytetext import LOWER_CODES, Piece, RangeHasher, Words, group_s
 from tessera.llm.hashtable import HashTable
 from tessera.llm.subwords import ragged
 
-REPETITIONS = 6
-SAMPLED_STEPS = 8
-EDITS_PER_WORD = 0.2
+WORDS_PER_EDIT = 5
 BLOCK_BYTES = 32 << 20  # benchmark text that one pass over the documents looks for
+CANDIDATES = 1 << 16  # places compared with an item at once
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -36,73 +33,51 @@ def _word_hashes(texts: Piece) -> tuple[Words, np.ndarray]:
     return found, RangeHasher(texts.data, LOWER_CODES)(found.starts, found.ends)
 
 
-def window_words(n: int) -> int:
-    """Window size for items of ``n`` words: a power of two up to 16 that fits at any alignment."""
-    return min(16, 1 << int(np.log2((n + 1) / 1.5)))
-
-
-def walk_coins(hashes: np.ndarray, repetition: int) -> np.ndarray:
-    """64 random bits of each word: bit ``k`` decides whether a walk leaves the word at step ``k``."""
-    return mix(hashes + np.uint64(repetition + 1))
-
-
-def walk_keys(hashes: np.ndarray, coins: np.ndarray, starts: np.ndarray, width: int, repetition: int) -> np.ndarray:
-    """Keys of sampled steps of the random walks over ``width`` words from each start."""
-    sampled = set(np.random.default_rng([repetition, width]).permutation(2 * width)[:SAMPLED_STEPS].tolist())
-    at, coin, seen = starts.astype(np.int64), np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint64)
-    keys = np.full(len(starts), repetition, np.uint64)
-    for step in range(max(sampled) + 1):
-        if step in sampled:
-            hashes.take(at, out=seen, mode="clip")
-            if step >= width or len(starts) and at[-1] >= len(hashes):
-                seen[(at - starts >= width) | (at >= len(hashes))] = 0  # walks that left their window note nothing
-            keys *= np.uint64(0x9E3779B97F4A7C15)
-            keys += seen
-        coins.take(at, out=coin, mode="clip")
-        coin >>= np.uint64(step % 64)
-        coin &= np.uint64(1)
-        at += coin.view(np.int64)
-    return mix(keys)
+def run_keys(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Keys of the ``width`` words from each start; runs of different widths have different keys."""
+    keys = np.full(len(starts), width, np.uint64)
+    for k in range(width):
+        keys = mix(keys + hashes[starts + k])
+    return keys
 
 
 class Items(NamedTuple):
-    """Word hashes of all items, and per window class a table from walk keys to item positions."""
+    """Word hashes of all items, and for each distinct run key the items and positions that have it."""
 
     ids: np.ndarray
     hashes: np.ndarray
     offsets: np.ndarray
-    classes: dict
+    widths: list[int]
+    keys: np.ndarray
+    first: np.ndarray
+    many: np.ndarray
+    owner: np.ndarray
+    position: np.ndarray
     words: HashTable
     numbers: np.ndarray
 
     @classmethod
     def of(cls, ids: list[int], texts: list[str]) -> Items:
-        parts = [(piece.first, *_word_hashes(piece)) for piece in pieces(pa.array(texts, pa.string()))]
-        hashes = np.concatenate([h for _, _, h in parts])
-        offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(w.offsets) for _, w, _ in parts]))])
-        sizes, classes = np.diff(offsets), {}
-        for item in np.flatnonzero(sizes):
-            classes.setdefault(window_words(int(sizes[item])), []).append(item)
-        built = {}
-        for width, members in classes.items():
-            members = np.array(members)
-            counts = sizes[members] - width + 1
-            owner = np.repeat(members, counts)
-            starts = ragged(offsets[members], counts)
-            keys, entry = [], []
-            for repetition in range(REPETITIONS):
-                own = [walk_keys(word, walk_coins(word, repetition), np.arange(len(word) - width + 1), width, repetition)
-                       for word in (hashes[offsets[m]:offsets[m + 1]] for m in members)]
-                keys.append(np.concatenate(own))
-                entry.append(np.arange(len(starts)))
-            keys, entry = np.concatenate(keys), np.concatenate(entry)
-            order = np.argsort(keys, kind="stable")
-            distinct, first, counts = np.unique(keys[order], return_index=True, return_counts=True)
-            built[width] = (distinct, first, counts, owner[entry[order]], (starts - offsets[owner])[entry[order]])
-        distinct, numbers = np.unique(hashes, return_inverse=True)
-        table = HashTable(2 * len(distinct))
-        table.add(distinct, np.arange(len(distinct), dtype=np.int32))
-        return cls(np.array(ids, np.int64), hashes, offsets, built, table, numbers.astype(np.int64))
+        parts = [_word_hashes(piece) for piece in pieces(pa.array(texts, pa.string()))]
+        hashes = np.concatenate([h for _, h in parts])
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(w.offsets) for w, _ in parts]))])
+        sizes = np.diff(offsets)
+        runs = np.where(sizes > 0, sizes // WORDS_PER_EDIT + 1, 0)
+        owner = np.repeat(np.arange(len(sizes)), runs)
+        number = ragged(np.zeros(len(sizes), np.int64), runs)
+        position = number * sizes[owner] // runs[owner]
+        width = (number + 1) * sizes[owner] // runs[owner] - position
+        keys, widths = np.zeros(len(owner), np.uint64), np.unique(width).tolist()
+        for w in widths:
+            own = np.flatnonzero(width == w)
+            keys[own] = run_keys(hashes, offsets[owner[own]] + position[own], w)
+        order = np.argsort(keys, kind="stable")
+        distinct, first, many = np.unique(keys[order], return_index=True, return_counts=True)
+        known, numbers = np.unique(hashes, return_inverse=True)
+        table = HashTable(2 * len(known))
+        table.add(known, np.arange(len(known), dtype=np.int32))
+        return cls(np.array(ids, np.int64), hashes, offsets, widths, distinct, first, many, owner[order], position[order],
+                   table, numbers.astype(np.int64))
 
 
 def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -115,46 +90,51 @@ def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
-def _words_present(hashes: np.ndarray, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _words_present(places: np.ndarray, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """For each candidate, how many words of its item occur between two word positions."""
-    known = items.words.get(hashes)
-    at = np.flatnonzero(known >= 0)
-    places = np.sort(known[at].astype(np.int64) << 32 | at)
-    places = np.append(places, np.iinfo(np.int64).max)
     counts = np.diff(items.offsets)[item]
     word = items.numbers[ragged(items.offsets[item], counts)] << 32
     after = places[np.searchsorted(places, word | np.repeat(low, counts))]
     return group_sums(after < (word | np.repeat(high, counts)), np.concatenate([[0], np.cumsum(counts)]))
 
 
-def _matches(texts: Piece, items: Items, tables: dict) -> list[tuple[int, int, int, int, int]]:
+def _shared_runs(hashes: np.ndarray, known: np.ndarray, items: Items, table: HashTable) -> tuple[np.ndarray, np.ndarray]:
+    """Word positions at which a run of some item begins, and the number of the run's key."""
+    starts, entries = [], []
+    for width in items.widths:
+        inside = np.concatenate([[0], np.cumsum(known >= 0)])
+        start = np.flatnonzero(inside[width:] - inside[:-width] == width)  # only words that items have
+        entry = table.get(run_keys(hashes, start, width))
+        starts.append(start[entry >= 0])
+        entries.append(entry[entry >= 0])
+    return np.concatenate(starts), np.concatenate(entries)
+
+
+def _matches(texts: Piece, items: Items, table: HashTable) -> list[tuple[int, int, int, int, int]]:
     """``text, item, distance, first word, end word`` of the best match of each item in each text."""
     found, hashes = _word_hashes(texts)
-    if not len(hashes):
+    if not len(hashes) or not len(items.keys):
         return []
-    candidates = []
-    counts = np.diff(found.offsets)
-    coins = [walk_coins(hashes, repetition) for repetition in range(REPETITIONS)]
-    for width, (_, first, many, owner, position) in items.classes.items():
-        stride = max(1, width // 2)
-        per_text = -(-counts // stride)
-        text = np.repeat(np.arange(len(counts)), per_text)
-        starts = found.offsets[text] + stride * ragged(np.zeros(len(counts), np.int64), per_text)
-        for repetition in range(REPETITIONS):
-            entry = tables[width].get(walk_keys(hashes, coins[repetition], starts, width, repetition))
-            hit = np.flatnonzero(entry >= 0)
-            each = ragged(first[entry[hit]], many[entry[hit]])
-            at = np.repeat(hit, many[entry[hit]])
-            candidates.append(np.stack([text[at], owner[each], starts[at] - position[each]]))
-    text, item, begin = np.unique(np.concatenate(candidates, axis=1), axis=1)
-    sizes = np.diff(items.offsets)[item]
-    allowed = (EDITS_PER_WORD * sizes).astype(np.int64)
-    low = np.maximum(begin - allowed, found.offsets[text])
-    high = np.minimum(begin + sizes + allowed, found.offsets[text + 1])
-    # An edit touches one word of the item at most, so nearly all of its words must be there.
-    likely = np.flatnonzero(_words_present(hashes, items, item, low, high) >= sizes - allowed)
+    known = items.words.get(hashes)
+    at = np.flatnonzero(known >= 0)
+    places = np.append(np.sort(known[at].astype(np.int64) << 32 | at), np.iinfo(np.int64).max)
+    starts, entries = _shared_runs(hashes, known, items, table)
+    block = np.cumsum(items.many[entries]) // CANDIDATES
+    likely = [np.zeros((5, 0), np.int64)]
+    for part in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(block)) + 1):
+        many = items.many[entries[part]]
+        each = ragged(items.first[entries[part]], many)
+        start, item = np.repeat(starts[part], many), items.owner[each]
+        text = np.searchsorted(found.offsets, start, "right") - 1
+        begin, sizes = start - items.position[each], np.diff(items.offsets)[item]
+        allowed = sizes // WORDS_PER_EDIT
+        low = np.maximum(begin - allowed, found.offsets[text])
+        high = np.minimum(begin + sizes + allowed, found.offsets[text + 1])
+        # An edit touches one word of the item at most, so nearly all of its words must be there.
+        good = _words_present(places, items, item, low, high) >= sizes - allowed
+        likely.append(np.stack([text, item, low, high, allowed])[:, good])
     best = {}
-    for t, i, a, b, most in zip(*(column[likely].tolist() for column in (text, item, low, high, allowed)), strict=True):
+    for t, i, a, b, most in np.unique(np.concatenate(likely, axis=1), axis=1).T.tolist():
         known = best.get((t, i), (most + 1,))[0]
         if not known:
             continue
@@ -169,13 +149,11 @@ def _one_pass(docs: DataFrame, items: Items) -> DataFrame:
     schema = "doc_id bigint, item_id bigint, distance int, first_word int, end_word int"
 
     def run(batches):
-        tables = {}
-        for width, (distinct, *_) in items.classes.items():
-            tables[width] = HashTable(2 * len(distinct))
-            tables[width].add(distinct, np.arange(len(distinct), dtype=np.int32))
+        table = HashTable(2 * len(items.keys))
+        table.add(items.keys, np.arange(len(items.keys), dtype=np.int32))
         for batch in batches:
             for texts in pieces(batch.column(1)):
-                rows = _matches(texts, items, tables)
+                rows = _matches(texts, items, table)
                 if rows:
                     text, item, distance, first, end = (np.array(column) for column in zip(*rows, strict=True))
                     yield pa.RecordBatch.from_arrays(

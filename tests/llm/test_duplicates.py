@@ -96,3 +96,18 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert len(found & planted) >= 0.9 * len(planted)
     assert found - planted == {(101, 60)}
     assert benchmark_matches(docs, benchmark.limit(0)).count() == benchmark_matches(documents(spark, []), benchmark).count() == 0
+
+
+def test_no_item_is_missed_at_the_full_edit_distance(spark):
+    rng, items, texts = random.Random(8), [], []
+    for size in [*range(1, 60)] * 4:
+        item = made_up_words(size, 3000 + len(items), 10**6)
+        words = list(item)
+        for place in sorted(rng.sample(range(size), size // 5), reverse=True):
+            words[place:place + 1] = rng.choice([["edited"], [], [words[place], "added"]])
+        texts.append(" ".join([*made_up_words(rng.randrange(40), rng.random()), *words, *made_up_words(20, rng.random())]))
+        items.append((len(items) + 1, " ".join(item)))
+    matches = benchmark_matches(documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    found = {r.item_id for r in matches if r.doc_id == r.item_id}
+    assert [len(text.split()) for k, text in items if k not in found] == []
+    assert all(r.distance <= len(items[r.item_id - 1][1].split()) // 5 for r in matches)
