@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_bpe import encoding_digests
+from tessera.llm.byte_bpe import encoded_documents
 from tessera.llm.columns import fresh_name
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.quality_rules import passes, rule_ledger
@@ -60,8 +60,12 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def token_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the remaining documents and check the ids against the decoded text."""
-    return encoding_digests(docs, tokenizer_file("byte_bpe_50k.tiktoken"), ("doc_id", "source", "lang"))
+    """Token ids of the remaining documents, the text they decode to, and SHA-256 digests of both.
+
+    ``ids`` holds little-endian unsigned 32-bit integers, ``decoded`` the text's UTF-8 bytes.
+    """
+    encoded = encoded_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), ("doc_id", "source", "lang"))
+    return encoded.withColumns({f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")})
 
 
 STAGES = [

@@ -140,19 +140,19 @@ def _coder(content: bytes) -> tuple[ByteBpe, PieceMemo]:
     return coder, PieceMemo(coder.encode)
 
 
-def encoded_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, n_tokens, ids (binary), decoded (binary)`` of every text.
+def encoded_documents(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``n_tokens, ids (binary), decoded (binary)`` of every text.
 
     ``ids`` holds little-endian unsigned 32-bit integers; decoding gives back the text's bytes.
     A null text counts as an empty one.
     """
-    return with_text_columns(docs, "text", ["doc_id"], "n_tokens bigint, ids binary, decoded binary",
+    return with_text_columns(docs, "text", keep, "n_tokens bigint, ids binary, decoded binary",
                              _encoder(ranks_path, lambda blob: blob))
 
 
-def encoding_digests(docs: DataFrame, ranks_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id, n_tokens`` and SHA-256 digests of the ids and of the bytes they decode to."""
-    return with_text_columns(docs, "text", keep, "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    return with_text_columns(docs, "text", ["doc_id"], "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
                              _encoder(ranks_path, lambda blob: hashlib.sha256(blob).hexdigest()))
 
 

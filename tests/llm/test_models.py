@@ -4,11 +4,14 @@ import math
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 import numpy as np
 
+from tessera.llm.byte_bpe import parse_ranks
 from tessera.llm.language_model import scored_texts, train_log_bilinear
+from tessera.llm.queries import tokenizer_file
 from tessera.llm.rule_ensemble import scored_documents
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, made_up_words
 
@@ -51,4 +54,10 @@ def test_pipeline_stages(spark, tmp_path):
     docs = documents(spark, texts).unionByName(spark.createDataFrame([(1, clean[0], "en", "made-up", 5)], DOCUMENTS))
     docs.selectExpr("*", "1 as n_words", "2 as failures").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(1, 13))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(1, 13))
+    vocabulary = {rank: token for token, rank in parse_ranks(Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()).items()}
+    for r in rows:
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert (r.source, r.lang, r.n_tokens) == ("made-up", "en", len(ids))
+        assert b"".join(vocabulary[i] for i in ids) == r.decoded == clean[r.doc_id - 1].encode()
