@@ -32,13 +32,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Rows that repeat both id and text are one document. Documents without an id stay.
+    Rows that repeat both id and text are one document; different texts with one id are judged
+    apart. Documents without an id stay.
     """
-    groups = materialize(linked_documents(docs.select("doc_id", "text")).select("doc_id", "component_id"), "document-groups")
-    first = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = first.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return once.unionByName(first.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.when(F.col("doc_id").isNotNull(), key).alias("doc_id"), "text")
+    groups = materialize(linked_documents(rows).select(F.col("doc_id").alias("member"), "component_id"), "document-groups")
+    copies = groups.where("member != component_id").select("member").distinct()
+    first = docs.join(copies, key == F.col("member"), "left_anti")
+    repeated = groups.where("member = component_id").groupBy("member").count().where("count > 1").select("member")
+    once = first.join(repeated, key == F.col("member"), "left_anti").select(*docs.columns)
+    again = first.join(repeated, key == F.col("member"), "left_semi").select(*docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

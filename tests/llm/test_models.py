@@ -61,3 +61,11 @@ def test_pipeline_stages(spark, tmp_path):
         ids = np.frombuffer(r.ids, "<u4").tolist()
         assert (r.source, r.lang, r.n_tokens) == ("made-up", "en", len(ids))
         assert b"".join(vocabulary[i] for i in ids) == r.decoded == clean[r.doc_id - 1].encode()
+
+
+def test_near_copies_are_told_apart_by_id_and_text(spark):
+    first, other, third = (" ".join(made_up_words(80, k, 10**6)) for k in (1, 2, 3))
+    rows = [(1, first), (5, first + " more"), (5, other), (7, third), (7, third + " more"), (8, other), (8, other), (None, first)]
+    docs = spark.createDataFrame([(k, text, "en", "made-up", len(text)) for k, text in rows], DOCUMENTS)
+    kept = [(r.doc_id, r.text.removesuffix(" more")) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (5, other), (7, third), (None, first)], key=str)
