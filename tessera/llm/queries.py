@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.byte_bpe import encoding_digests
+from tessera.llm.collocations import collocations
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.language_model import scored_texts
+from tessera.llm.packing import packed_parts
 from tessera.llm.quality_rules import judged_documents
 from tessera.llm.repeated_passages import removal_digests
 from tessera.llm.rule_ensemble import scored_documents
 from tessera.llm.similar_sets import linked_documents
+from tessera.llm.source_audit import source_divergence
 from tessera.llm.token_counts import token_counts
 from tessera.llm.token_store import stored_documents, write_token_store
 from tessera.llm.url_reputation import judged_pages
@@ -75,3 +78,18 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, word for word or slightly changed."""
     return benchmark_matches(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark", False))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each part of every document lies among training sequences of up to 2048 tokens."""
+    return packed_parts(load_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return collocations(load_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each two sources of a language differs, and each source's own terms."""
+    return source_divergence(load_table(spark, folder, "documents"))

@@ -104,11 +104,13 @@ class PieceMemo:
     """Values (such as token ids) of each distinct piece, computed once while there is room.
 
     ``encode`` gets a list of pieces as bytes and returns all their values in one array, and how
-    many belong to each. Beyond ``room`` pieces the memo starts anew, which bounds its memory.
+    many belong to each. ``split`` finds where pieces start. Beyond ``room`` pieces the memo starts
+    anew, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], room: int = 1_500_000):
-        self._encode, self._room = encode, room
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], room: int = 1_500_000,
+                 split: Callable[[Piece], np.ndarray] = split_pieces):
+        self._encode, self._room, self._split = encode, room, split
         self._clear()
 
     def _clear(self) -> None:
@@ -119,7 +121,7 @@ class PieceMemo:
 
     def __call__(self, texts: Piece) -> tuple[np.ndarray, np.ndarray]:
         """All values of the texts in order, and where each text's values begin (one entry more)."""
-        starts = split_pieces(texts)
+        starts = self._split(texts)
         ends = np.append(starts[1:], len(texts.data))[:len(starts)]
         distinct, example, which = np.unique(RangeHasher(texts.data)(starts, ends),
                                              return_index=True, return_inverse=True)
