@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -26,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.bytetext import Piece, pieces, words
-from tessera.llm.subwords import PieceMemo
+from tessera.llm.bytetext import Piece, pieces
+from tessera.llm.subwords import PieceMemo, split_runs
 from tessera.operators.relational import dense_index
+from tessera.session import materialize
 
 CONTEXT = 2048  # tokens of the longest sequences
 SHORTEST = 256  # tokens of the shortest ones, but for a task's last few
@@ -48,9 +50,9 @@ def _encoder(content: str) -> PieceMemo:
     def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         own = [e.ids for start in range(0, len(found), 4096) for e in tokenizer.encode_batch_fast(
             [piece.decode() for piece in found[start:start + 4096]], add_special_tokens=False)]
-        return np.array([i for ids in own for i in ids], np.int32), np.array([len(ids) for ids in own], np.int64)
+        return np.array(list(chain.from_iterable(own)), np.int32), np.array([len(ids) for ids in own], np.int64)
 
-    return PieceMemo(encode, split=lambda texts: words(texts).starts)
+    return PieceMemo(encode, split=split_runs)
 
 
 class Part(NamedTuple):
@@ -215,6 +217,8 @@ def packed_parts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     digests = F.expr("transform(parts, p -> named_struct('doc_id', p.doc_id, 'start', p.start, 'length', bigint(p.length), "
                      "'ids_crc32', crc32(substring(ids, 4 * p.offset + 1, 4 * p.length)), "
                      "'doc_tokens', p.doc_tokens, 'offset', bigint(p.offset)))")
-    steps = balanced_steps(packed.select("sequence", "size", "attention", digests.alias("parts")))
+    # Written first, as sorting by cost reads its input twice.
+    digested = materialize(packed.select("sequence", "size", "attention", digests.alias("parts")), "packed-parts")
+    steps = balanced_steps(digested)
     return steps.select("sequence_id", "size", "step", F.inline("parts")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size", "step")

@@ -94,6 +94,38 @@ def split_pieces(texts: Piece) -> np.ndarray:
     return np.flatnonzero(cut[:n])
 
 
+def adjoining_pieces(texts: Piece) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces start and end."""
+    starts = split_pieces(texts)
+    return starts, np.append(starts[1:], len(texts.data))[:len(starts)]
+
+
+def split_runs(texts: Piece) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of units that tokenizers which drop white space encode on their own.
+
+    These tokenizers normalize characters (NFC, lower case), then match runs of letters, single
+    numbers, runs of other characters and the contractions of ``split_pieces``. Units are cut between
+    such runs, but not beside an apostrophe, nor where normalization may join two characters.
+    """
+    data, n = texts.data, len(texts.data)
+    classes = _byte_classes(data)
+    cut = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+    after, before, own = classes[cut], classes[cut - 1], data[cut]
+    blank = (after == _SPACE) | (before == _SPACE)
+    # Accents may join the letter before them, and with it the next ones. Some letters leave an accent
+    # behind: of those with two bytes only U+0130 does.
+    last, lead = data[cut - 1], data[np.maximum(cut - 2, 0)]
+    plain = (last < 0x80) | (before != _OTHER) & (lead >= 0xC0) & ~((lead == 0xC4) & (last == 0xB0))
+    bare = (after != _OTHER) & (before != _OTHER)
+    apart = (own != 0x27) & (last != 0x27) & (bare | plain & ((after != _OTHER) | (own < 0x80)))
+    inner = np.zeros(n + 1, bool)
+    inner[cut[blank | apart]] = True
+    inner[texts.offsets] = True
+    bounds = np.flatnonzero(inner)
+    solid = classes[bounds[:-1]] != _SPACE
+    return bounds[:-1][solid], bounds[1:][solid]
+
+
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Indices ``start, start + 1, ...`` of each range, one range after another."""
     ends = np.cumsum(counts)
@@ -104,12 +136,12 @@ class PieceMemo:
     """Values (such as token ids) of each distinct piece, computed once while there is room.
 
     ``encode`` gets a list of pieces as bytes and returns all their values in one array, and how
-    many belong to each. ``split`` finds where pieces start. Beyond ``room`` pieces the memo starts
-    anew, which bounds its memory.
+    many belong to each. ``split`` finds where pieces start and end; bytes between them are ignored.
+    Beyond ``room`` pieces the memo starts anew, which bounds its memory.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], room: int = 1_500_000,
-                 split: Callable[[Piece], np.ndarray] = split_pieces):
+                 split: Callable[[Piece], tuple[np.ndarray, np.ndarray]] = adjoining_pieces):
         self._encode, self._room, self._split = encode, room, split
         self._clear()
 
@@ -121,8 +153,7 @@ class PieceMemo:
 
     def __call__(self, texts: Piece) -> tuple[np.ndarray, np.ndarray]:
         """All values of the texts in order, and where each text's values begin (one entry more)."""
-        starts = self._split(texts)
-        ends = np.append(starts[1:], len(texts.data))[:len(starts)]
+        starts, ends = self._split(texts)
         distinct, example, which = np.unique(RangeHasher(texts.data)(starts, ends),
                                              return_index=True, return_inverse=True)
         if len(self._numbers) + len(distinct) > self._room:

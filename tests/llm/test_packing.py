@@ -1,13 +1,16 @@
 """Packed sequences against the tokenizer library: no token is lost, repeated or padded."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import packing
+from tessera.llm.bytetext import pieces
 from tessera.llm.packing import balanced_steps, packed_parts, packed_sequences
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, made_up_words
 
@@ -53,6 +56,27 @@ def test_every_token_lies_in_one_full_sequence(spark, tokenizer_path, monkeypatc
     assert len(rows) <= len(texts) + len(sequences)  # at most one cut closes a sequence
 
 
+def test_units_are_encoded_like_whole_texts(tokenizer_path):
+    """Random strings of characters that normalization joins, splits or lowers, and of contractions."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_path)
+    library.encode_special_tokens = True
+    rng = random.Random(2)
+    alphabet = ["a", "S", "T", "ll", "'", "'", " ", " ", ".", "7", "½", "é", "e", "\u0301", "İ", "\u0958", "\u1100", "\u1161", "\u11A8",
+                "K", "\u2ADC", "\u00A0", "\u3000", "\n", "Σ", "😀", "中", "\u0387", "-", "\x00", "\u0340"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(1, 12))) for _ in range(20000)]
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encode = packing._encoder(file.read())
+    at = 0
+    for piece in pieces(pa.array(texts)):
+        ids, bounds = encode(piece)
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            assert ids[a:b].tolist() == library.encode(texts[at], add_special_tokens=False).ids, ascii(texts[at])
+            at += 1
+    assert at == len(texts)
+
+
 def test_stored_ids_are_those_of_the_parts(spark, tokenizer_path):
     for row in packed_sequences(documents(spark, [" ".join(made_up_words(700, k)) for k in range(4)]), tokenizer_path).collect():
         assert len(row.ids) == 4 * row.size == 4 * sum(p.length for p in row.parts)
