@@ -205,5 +205,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHR
     phrases = materialize(phrases.join(inside, ["lang", "phrase"], "left"), "phrases")
 
     scored = _scored(phrases).where("inside is null or 5 * cast(inside as decimal(20, 0)) < 4 * cast(a as decimal(20, 0))")
-    best = top_n_per_group(scored, ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], top)
+    # Slices of a language are ranked first, so that one task gets few phrases even of a large one.
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    slices = scored.withColumn("slice", F.expr("pmod(hash(phrase), 64)"))
+    best = top_n_per_group(top_n_per_group(slices, ["lang", "slice"], order, top), ["lang"], order, top)
     return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
