@@ -25,8 +25,8 @@ from tessera.session import materialize
 MIN_DOCS = 10  # documents of its language that must contain a term
 TOP_TERMS = 10
 SHARE_UNIT = 1_000_000_000  # shares are whole numbers of this unit
-SLICE_BYTES = 4 << 20  # text whose pointers are sorted together
-BLOCK_COUNTS = 1 << 20  # term counts that one task compares between sources
+SLICE_BYTES = 8 << 20  # text whose pointers are sorted together
+BLOCK_COUNTS = 1 << 16  # term counts that one task compares between sources
 TILE_SOURCES = 256  # sources that one task compares with all others
 
 _TERM = np.ones(256, bool)
