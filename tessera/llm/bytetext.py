@@ -15,8 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text handled at once; a longer text makes a larger piece of its own.
-PIECE_BYTES = 1 << 20
+# Bytes of text handled at once; a longer text makes a larger piece of its own. Arrays over so few
+# bytes stay in the processor's cache.
+PIECE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -31,7 +31,7 @@ def with_text_columns(df: DataFrame, text: str, keep: Sequence[str], added: str,
     """
     new = T.StructType.fromDDL(added)
     schema = T.StructType([df.schema[name] for name in keep] + list(new.fields))
-    position = len(keep)
+    n, position = len(keep), keep.index(text) if text in keep else len(keep)  # a kept text travels once
 
     def run(batches):
         compute = None
@@ -42,11 +42,12 @@ def with_text_columns(df: DataFrame, text: str, keep: Sequence[str], added: str,
             parts = [[pa.array(values) for values in compute(piece)]
                      for piece in pieces(batch.column(position))]
             columns = [pa.concat_arrays(group) for group in zip(*parts, strict=True)]
-            yield pa.RecordBatch.from_arrays(batch.columns[:position] + columns, names=schema.names)
+            yield pa.RecordBatch.from_arrays(batch.columns[:n] + columns, names=schema.names)
 
-    chosen = df.select(*[F.col(f"`{name}`") for name in keep],
-                       F.col(f"`{text}`").alias(fresh_name(keep, "_text")))
-    return chosen.mapInArrow(run, schema)
+    chosen = [F.col(f"`{name}`") for name in keep]
+    if position == n:
+        chosen.append(F.col(f"`{text}`").alias(fresh_name(keep, "_text")))
+    return df.select(*chosen).mapInArrow(run, schema)
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], schema: str,
