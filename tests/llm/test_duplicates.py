@@ -71,6 +71,22 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, crowded):
         assert (rows[doc_id].n_bytes, rows[doc_id].n_removed, rows[doc_id].n_spans) == (len(d), gone.sum(), runs), texts[doc_id - 1]
 
 
+def test_removed_words_equal_brute_force(spark):
+    short = " ".join("w" + "ab"[k % 3 == 0] + str(k % 17) for k in range(51))
+    lead = [" ".join(made_up_words(40, 100 + k)) for k in range(9)]
+    texts = [*ODD_TEXTS, *(f"{a}\n{short.upper() if k % 2 else short}  {a[::-1]}" for k, a in enumerate(lead)),
+             " ".join(short.split()[:49]), "a  b\t" * 60, lead[0] + " " + " ".join(lead[1].split()[:30]), short]
+    split = [re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", t or "") for t in texts]
+    plain = [[w.strip(" \t\n").lower() for w in own] for own in split]
+    seen = Counter(tuple(own[i:i + 50]) for own in plain for i in range(len(own) - 49))
+    table = documents(spark, texts)
+    rows = {r.doc_id: r.kept for r in repeated_passages.without_repeats(table, ["doc_id"], "kept", repeated_passages.WORDS).collect()}
+    for doc_id, (text, own, words) in enumerate(zip(texts, plain, split, strict=True), 1):
+        gone = {i + k for i in range(len(own) - 49) if seen[tuple(own[i:i + 50])] > 1 for k in range(50)}
+        blank = (text or "")[:len(text or "") - len("".join(words))]
+        assert rows[doc_id] == blank + "".join(w for i, w in enumerate(words) if i not in gone), text
+
+
 def test_suffix_order():
     data = np.frombuffer(b"abcab" * 60 + b"abcac" * 30 + b"abcab" * 20, np.uint8)
     starts = np.arange(len(data) - 47)

@@ -63,6 +63,23 @@ def test_pipeline_stages(spark, tmp_path):
         assert b"".join(vocabulary[i] for i in ids) == r.decoded == clean[r.doc_id - 1].encode()
 
 
+def test_pipeline_cuts_shared_passages_of_short_words(spark, tmp_path):
+    """A made-up passage of 51 short words, far below 400 bytes, that two documents share."""
+    passage = " ".join(f"{a}{b}" for a in "abc" for b in "defghijklmnopqrst")
+    own = [" ".join(made_up_words(150, k, 10**6)) for k in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage}", own[3]]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = {r.doc_id: r.decoded.decode() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert left == {1: f"{own[0]} {own[1]}", 2: own[2] + "\n", 3: own[3]}
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "an item")], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_near_copies_are_told_apart_by_id_and_text(spark):
     first, other, third = (" ".join(made_up_words(80, k, 10**6)) for k in (1, 2, 3))
     rows = [(1, first), (5, first + " more"), (5, other), (7, third), (7, third + " more"), (8, other), (8, other), (None, first)]
