@@ -16,7 +16,7 @@ from tessera.llm.columns import fresh_name
 from tessera.llm.decontamination import benchmark_matches
 from tessera.llm.quality_rules import passes, rule_ledger
 from tessera.llm.queries import tokenizer_file
-from tessera.llm.repeated_passages import without_repeats
+from tessera.llm.repeated_passages import WORDS, without_repeats
 from tessera.llm.similar_sets import linked_documents
 from tessera.session import materialize
 from tessera.sources.tables import load_table
@@ -47,10 +47,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once; documents left without words go."""
+    """Cut passages of fifty words or more that occur more than once; documents left without words go."""
     text = fresh_name(docs.columns, "kept_text")
     others = [name for name in docs.columns if name != "text"]
-    cut = without_repeats(docs, others, text)
+    cut = without_repeats(docs, others, text, WORDS)
     cut = cut.where(F.col(text).rlike(r"[^\x20\x09-\x0D]"))
     columns = {"text": F.col(text), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[columns.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns])
