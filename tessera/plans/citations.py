@@ -6,15 +6,20 @@ so pair work grows with the square of one record's list, never with a group of r
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
+from tessera.operators.communities import modularity, modularity_communities
 from tessera.operators.relational import ranked_counts, top_k
 from tessera.session import materialize
 from tessera.sources.records import citation_topics
 from tessera.sources.tables import load_table
 
+LOG = logging.getLogger(__name__)
+
 
 def major_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Major-topic descriptor names per record (records without one drop)."""
@@ -30,8 +35,9 @@ def distinct_topic_count(spark: SparkSession, folder: str) -> int:
 
 
 def topic_frequencies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent topics by occurrence (ties by topic)."""
+    """The ``n`` most frequent topics by occurrence (ties by topic). Logs how many topics there are."""
     counts = _occurrences(spark, folder).groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
+    LOG.info("%d distinct topics", distinct_topic_count(spark, folder))
     return top_k(counts, [F.col("n").desc(), F.col("topic").asc()], n).select("pos", "topic", "n")
 
 
@@ -104,6 +110,19 @@ def topic_component_sizes(spark: SparkSession, folder: str, min_count: int = 1)
     return ranked_counts(comps, "component").select("pos", "component", "n")
 
 
+def topic_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics grouped so that they share records more often than chance: ``topic, community``.
+
+    Communities maximize modularity on the co-occurrence graph and are named by their smallest
+    topic; topics that never pair are alone. The modularity reached is logged.
+    """
+    counts = materialize(topic_cooccurrence_counts(spark, folder), "topic-pairs")
+    edges = counts.select(F.col("topic_a").alias("src"), F.col("topic_b").alias("dst"), F.col("n").alias("weight"))
+    found = materialize(modularity_communities(_distinct_topics(spark, folder), edges), "topic-communities")
+    LOG.info("modularity %s", modularity(edges, found))
+    return found.select(F.col("id").alias("topic"), "community")
+
+
 def topic_id_collision_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether 64-bit ids hashed from topic names (xxHash64) are as many as the names."""
     topics = _distinct_topics(spark, folder)

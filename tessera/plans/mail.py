@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from tessera.operators import classify as C
 from tessera.operators import text as T
 from tessera.operators.relational import concat_by_key
 from tessera.sources import records
+from tessera.sources.files import file_name, read_whole_files
 from tessera.sources.tables import load_table
 
 NEEDLES = ("a", "b")
@@ -23,6 +27,18 @@ def mail_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return records.mail_corpus(load_table(spark, folder, "mail_files"))
 
 
+def mail_folders(spark: SparkSession, folders: Mapping[str, float]) -> DataFrame:
+    """Whole mail files of some folders, each with its folder's label: ``file, text, n_bytes, label``.
+
+    ``file`` is the file's name without its folder. Texts stay exactly as they are; files of zero
+    bytes and files with equal content have a row each.
+    """
+    parts = [read_whole_files(spark, folder).select(
+        file_name("path").alias("file"), "text", F.octet_length("text").cast("bigint").alias("n_bytes"), F.lit(float(label)).alias("label"))
+        for folder, label in folders.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def text_lines(content: F.Column) -> F.Column:
     """Lines split at CRLF, LF or CR; a final terminator starts no line; empty text has none."""
     body = F.regexp_replace(content, r"(\r\n|\n|\r)\z", "")

@@ -6,7 +6,7 @@ row) and returns typed columns. Malformed records drop out instead of failing th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,17 @@ from tessera.functions.columns import (
 NUMBER = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
 
 
-def link_pairs(lines: DataFrame) -> DataFrame:
-    """Tab-separated page links: ``line_no, src_title, dst_title``.
+def link_pairs(lines: DataFrame, keep: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Tab-separated page links: the columns ``keep``, then ``src_title, dst_title``.
 
     Comment lines (leading ``#``) drop; trailing empty fields are removed before splitting, and
     only lines with exactly two fields are links. Titles are kept exactly as written.
     """
     fields = split_fields("line", "\t")
     return (lines.where(~F.col("line").startswith("#"))
-            .select("line_no", fields.alias("f"))
+            .select(*keep, fields.alias("f"))
             .where(F.size("f") == 2)
-            .select("line_no", F.col("f")[0].alias("src_title"), F.col("f")[1].alias("dst_title")))
+            .select(*keep, F.col("f")[0].alias("src_title"), F.col("f")[1].alias("dst_title")))
 
 
 def rating_triples(lines: DataFrame) -> DataFrame:
