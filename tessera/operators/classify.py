@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 from time import perf_counter
 
 import numpy as np
@@ -171,6 +172,8 @@ def coefficient_frame(spark: SparkSession, rows: Sequence[tuple[float, int, floa
 # The intercept is the weight of a constant feature of this value, regularized like the others.
 BIAS_FEATURE = 0.1
 
+BATCHES_PER_JOB = 16  # training batches of the online classifier that one task visits
+
 
 def _margins(feats: DataFrame, weights: DataFrame, bias: float, id_col: str) -> DataFrame:
     """``w · x + b`` per example from long-format features ``<id_col>, bucket, value``."""
@@ -385,37 +388,56 @@ def fit_ovr_linear_svms(df: DataFrame, group_col: str, reg: float = 0.01, max_it
     return result
 
 
-def _batch_sgd(w0: np.ndarray, b0: float, t0: int, reg: float, order_col: str, id_col: str):
-    """The per-batch task: ordered per-example hinge-loss SGD steps from weights ``w0``.
+def _block_sgd(w0: np.ndarray, b0: float, t0: int, reg: float, order_col: str, id_col: str):
+    """The task that trains on a block of batches: ordered per-example hinge-loss steps from ``w0``.
 
-    The weights are kept as ``scale · v`` so the shrink step costs O(1) per example. Returns
-    the touched buckets' changes of ``v``, the final scale, bias and step count.
+    The weights are kept as ``scale · v`` so the shrink step costs O(1) per example. For each batch it
+    returns the touched buckets' changes of ``v``, and as bucket -1 the scale, bias and step count.
     """
     def sgd(pdf):
         import pandas as pd
-        v = w0.copy()
-        scale, bias, t = 1.0, b0, t0
-        touched = set()
-        for _, ex in pdf.sort_values([order_col, id_col]).groupby([order_col, id_col], sort=True):
-            yy = float(ex["y"].iloc[0])
-            ok = ex["bucket"].notna().to_numpy()
-            idx = ex["bucket"].to_numpy()[ok].astype(np.int64)
-            val = ex["value"].to_numpy()[ok].astype(float)
-            t += 1
-            eta = 1.0 / (1.0 + reg * t)
-            margin = yy * (scale * float(v[idx] @ val) + bias * BIAS_FEATURE)
-            scale *= (1.0 - eta * reg)
-            bias *= (1.0 - eta * reg)
-            if margin < 1.0:
-                np.add.at(v, idx, eta * yy * val / scale)
-                bias += eta * yy * BIAS_FEATURE
-                touched.update(idx.tolist())
-        keys = sorted(touched)
-        return pd.DataFrame({"bucket": keys, "w": [float(v[k] - w0[k]) for k in keys],
-                             "scale": scale, "bias": bias, "t": t})
+        v, bias, t, parts = w0.copy(), b0, t0, []
+        for batch_id, batch in pdf.groupby("batch_id", sort=True):
+            scale, before = 1.0, {}
+            for _, ex in batch.sort_values([order_col, id_col]).groupby([order_col, id_col], sort=True):
+                yy = float(ex["y"].iloc[0])
+                ok = ex["bucket"].notna().to_numpy()
+                idx = ex["bucket"].to_numpy()[ok].astype(np.int64)
+                val = ex["value"].to_numpy()[ok].astype(float)
+                t += 1
+                eta = 1.0 / (1.0 + reg * t)
+                margin = yy * (scale * float(v[idx] @ val) + bias * BIAS_FEATURE)
+                scale *= (1.0 - eta * reg)
+                bias *= (1.0 - eta * reg)
+                if margin < 1.0:
+                    for k in idx.tolist():
+                        before.setdefault(k, v[k])
+                    np.add.at(v, idx, eta * yy * val / scale)
+                    bias += eta * yy * BIAS_FEATURE
+            keys = sorted(before)
+            parts.append(pd.DataFrame({"batch_id": batch_id, "bucket": [-1, *keys], "w": [0.0, *(float(v[k] - before[k]) for k in keys)],
+                                       "scale": scale, "bias": bias, "t": t}))
+            v *= scale
+        return pd.concat(parts)
     return sgd
 
 
+def _snapshot_accuracies(test: DataFrame, test_feats: DataFrame, weights: np.ndarray, biases: list[float], id_col: str) -> list[float]:
+    """Accuracy on ``test`` of several linear models (rows of ``weights``), from one pass over its features."""
+    import pyarrow as pa
+
+    used = np.flatnonzero(weights.any(0))
+    n = len(weights)
+    table = pa.table({"bucket": pa.array(used.astype(np.int32)),
+                      "w": pa.ListArray.from_arrays(pa.array(np.arange(0, n * len(used) + 1, n, dtype=np.int32)), pa.array(weights[:, used].T.ravel()))})
+    models = test.sparkSession.createDataFrame(table)  # at most one row per bucket
+    sums = [F.sum(F.col("value") * F.col("w")[k]).alias(f"m{k}") for k in range(n)]
+    margins = test_feats.join(F.broadcast(models), "bucket").groupBy(id_col).agg(*sums)
+    right = [F.avg((((F.coalesce(f"m{k}", F.lit(0.0)) + bias * BIAS_FEATURE > 0) == (F.col("y") > 0)).cast("double"))).alias(f"a{k}")
+             for k, bias in enumerate(biases)]
+    return [float(a or 0.0) for a in test.join(margins, id_col, "left").agg(*right).first()]
+
+
 def train_online_hinge(spark: SparkSession, feats: DataFrame, examples: DataFrame, test_ids: DataFrame,
                        id_col: str = "newid", order_col: str = "idx", reg: float = 1e-4,
                        n_buckets: int = 2**18) -> list[dict]:
@@ -440,15 +462,16 @@ def online_hinge_model(spark: SparkSession, feats: DataFrame, examples: DataFram
                        n_buckets: int = 2**18) -> tuple[list[dict], list[tuple[int, float]]]:
     """Train one linear hinge-loss model batch by batch with per-example SGD steps.
 
-    Each batch (bounded by the batch size) is sent to one task with the current weights; the
-    task visits the batch's examples in ``order_col`` order, applying
-    ``w ← (1 - ηλ)·w + η·y·x`` when ``y·(w·x + b) < 1`` with ``η = 1 / (1 + λ·t)``, and returns
-    the weights' common scale factor and the sparse changes. The held-out set is scored after
-    every batch with a broadcast weight table. Empty batches are skipped.
+    One job trains ``BATCHES_PER_JOB`` batches: a task gets their examples with the current weights
+    and visits them in ``order_col`` order, applying ``w ← (1 - ηλ)·w + η·y·x`` when
+    ``y·(w·x + b) < 1`` with ``η = 1 / (1 + λ·t)``. It returns the weights' common scale factor and
+    sparse changes after every batch. A second job scores the held-out set with the weights of all
+    these batches at once. Empty batches are skipped.
 
     Returns the history, with the seconds since training began, and the final ``(bucket, weight)``
     pairs: all non-zero weights and the intercept as bucket -1 (nothing if no batch was trained).
-    Features are written once in one folder per batch, so each step reads its own batch only.
+    The seconds of a batch are those until the batches of its job were scored. Features are written once
+    in one folder per job, so each reads its own examples only.
     """
     w = np.zeros(n_buckets)
     state = {"bias": 0.0, "t": 0}
@@ -461,34 +484,32 @@ def online_hinge_model(spark: SparkSession, feats: DataFrame, examples: DataFram
     sizes = {r["batch_id"]: (r["n"], r["pos"]) for r in
              train.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"),
                                            F.sum((F.col("y") > 0).cast("int")).alias("pos")).collect()}
+    block = F.floor(F.col("batch_id") / BATCHES_PER_JOB).cast("int").alias("block")
     rows = materialize(train.join(feats, id_col, "left")
-                       .select("batch_id", id_col, order_col, "y", "bucket", "value"), "training-batches", "batch_id")
+                       .select(block, "batch_id", id_col, order_col, "y", "bucket", "value"), "training-batches", "block")
     history, seen, seen_pos = [], 0, 0
     start = perf_counter()
-    for batch_id in sorted(sizes):
-        n_b, pos_b = sizes[batch_id]
-        sgd = _batch_sgd(w.copy(), state["bias"], state["t"], reg, order_col, id_col)
-        out = (rows.where(F.col("batch_id") == batch_id).groupBy("batch_id")
-               .applyInPandas(sgd, "bucket long, w double, scale double, bias double, t long").collect())
-        if out:
-            scale = out[0]["scale"]
-            for r in out:
-                w[int(r["bucket"])] += r["w"]
-            w *= scale
-            state["bias"], state["t"] = out[0]["bias"], out[0]["t"]
-        else:
-            state["t"] += n_b
-        seen += n_b
-        seen_pos += pos_b
-        nz = np.nonzero(w)[0]
-        weights = spark.createDataFrame([(int(i), float(w[i])) for i in nz], "bucket int, w double")
-        tm = _margins(test_feats, weights, state["bias"], id_col)
-        acc = (test.join(tm, id_col, "left")
-               .agg(F.avg(((F.coalesce("m", F.lit(state["bias"] * BIAS_FEATURE)) > 0).cast("double") * 2 - 1
-                           == F.col("y")).cast("double"))).first()[0])
-        history.append({"batch_id": int(batch_id), "n_train": seen, "n_train_positive": seen_pos,
-                        "n_test": n_test, "n_test_positive": n_test_pos, "accuracy": float(acc or 0.0),
-                        "seconds": perf_counter() - start})
+    for block_id, group in groupby(sorted(sizes), lambda batch_id: batch_id // BATCHES_PER_JOB):
+        own = list(group)
+        sgd = _block_sgd(w, state["bias"], state["t"], reg, order_col, id_col)
+        changes = (rows.where(F.col("block") == block_id).groupBy("block")
+                   .applyInPandas(sgd, "batch_id int, bucket long, w double, scale double, bias double, t long").toPandas())
+        snapshots, biases = np.zeros((len(own), n_buckets)), []
+        for k, (_, change) in enumerate(changes.groupby("batch_id", sort=True)):
+            last = change[change["bucket"] < 0].iloc[0]
+            moved = change[change["bucket"] >= 0]
+            w[moved["bucket"].to_numpy()] += moved["w"].to_numpy()
+            w *= last["scale"]
+            state["bias"], state["t"] = float(last["bias"]), int(last["t"])
+            snapshots[k] = w
+            biases.append(state["bias"])
+        accuracies = _snapshot_accuracies(test, test_feats, snapshots, biases, id_col)
+        for batch_id, accuracy in zip(own, accuracies, strict=True):
+            seen += sizes[batch_id][0]
+            seen_pos += sizes[batch_id][1]
+            history.append({"batch_id": int(batch_id), "n_train": seen, "n_train_positive": seen_pos,
+                            "n_test": n_test, "n_test_positive": n_test_pos, "accuracy": accuracy,
+                            "seconds": perf_counter() - start})
     for cached in (test, test_feats, train):
         cached.unpersist()
     final = [(-1, state["bias"] * BIAS_FEATURE)] + [(int(i), float(w[i])) for i in np.nonzero(w)[0]]

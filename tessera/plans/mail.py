@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import classify as C
 from tessera.operators import text as T
 from tessera.operators.relational import concat_by_key
+from tessera.session import materialize
 from tessera.sources import records
 from tessera.sources.files import file_name, read_whole_files
 from tessera.sources.tables import load_table
@@ -109,9 +110,8 @@ def spam_filter_models(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(scored.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("n_test"),
                                 F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
                                 F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = materialize(reduce(DataFrame.unionByName, parts), "spam-filters")
+    data.unpersist()
     return out
 
 
@@ -123,7 +123,9 @@ def unsorted_mail_triage(spark: SparkSession, folder: str) -> DataFrame:
     """
     accuracy = {r["model"]: r["accuracy"] or 0.0 for r in spam_filter_models(spark, folder).collect()}
     best = max(SPAM_FILTERS, key=accuracy.get)
-    model = SPAM_FILTERS[best](mail_vectors(mail_corpus(spark, folder)).persist())
+    training = mail_vectors(mail_corpus(spark, folder)).persist()
+    model = SPAM_FILTERS[best](training)
+    training.unpersist()
     is_sorted = F.col("path").startswith("mail/ham/") | F.col("path").startswith("mail/spam/")
     unsorted = load_table(spark, folder, "mail_files").where(~F.coalesce(is_sorted, F.lit(False)))
     scored = model.transform(mail_vectors(unsorted.select("path", F.col("content").alias("text"))))

@@ -7,6 +7,8 @@ with the corpus.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tessera.session import materialize
 from tessera.sources.records import news_stories as parse_news
 from tessera.sources.tables import load_table
 
+LOG = logging.getLogger(__name__)
+
 ACQ_TOPIC = "acq"
 HOLDOUT_SIZE = 1000
 BATCH_SIZE = 100
@@ -133,7 +137,10 @@ def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_term_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return NewsCorpus(spark, folder).vectors()
+    """One sparse row of TF-IDF weights per story. Logs the matrix's shape."""
+    vectors = materialize(NewsCorpus(spark, folder).vectors(), "document-vectors")
+    LOG.info("%d stories by %d terms", *matrix_shape(vectors))
+    return vectors
 
 
 def matrix_shape(vectors: DataFrame) -> tuple[int, int]:

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections import Counter
 
 import pytest
 
@@ -52,10 +53,12 @@ def test_stored_recommendations_equal_the_lists(spark, sf001):
 def test_models_score_every_test_row(spark, sf001):
     n_valid = len(duckdb_rows(sf001, cover.COVER_LABELED_POINTS_SQL)[1])
     svm = cover.sharded_svm_cover(spark, sf001).first()
-    assert svm["n_train"] + svm["n_test"] == n_valid and 0 <= svm["accuracy"] <= 1
-    n_test = sum(1 for _, s in duckdb_rows(sf001, cover.COVER_SPLIT_SQL)[1] if s == "test")
+    split = duckdb_rows(sf001, cover.COVER_SPLIT_SQL)[1]
+    labels = Counter(row[1] for row in duckdb_rows(sf001, cover.COVER_LABELED_POINTS_SQL)[1])
+    majority = max(labels.values()) / n_valid
+    assert svm["n_train"] + svm["n_test"] == n_valid and svm["accuracy"] > majority + 0.05
     forest = cover.cover_random_forest(spark, sf001).first()
-    assert forest["n_test"] == n_test and 0 <= forest["accuracy"] <= 1
+    assert forest["n_test"] == sum(1 for _, s in split if s == "test") and forest["accuracy"] > majority + 0.05
     for r in mail.spam_filter_models(spark, sf001).collect():
         assert math.isclose(r["mse"], 1 - r["accuracy"], abs_tol=1e-12)
 

@@ -62,10 +62,11 @@ def test_pagerank_waits_for_rank_that_flows_together(spark):
     edges = [(f"leaf{k}", "c0") for k in range(200)] + [(f"c{k}", f"c{k + 1}") for k in range(12)]
     edges += [("c12", f"f{k}") for k in range(300)] + [(f"f{k}", "hub") for k in range(300)]
     table = spark.createDataFrame([(a, b, 1) for a, b in edges], "src string, dst string, n bigint")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     got = {r.id: r["rank"] for r in pagerank(table, rounds_per_check=1, max_block=1).collect()}
     rank = 0.15 + 0.85 * 200 * 0.15
     for _ in range(12):
         rank = 0.15 + 0.85 * rank
     hub = 0.15 + 0.85 * 300 * (0.15 + 0.85 * rank / 300)
     assert math.isclose(got["hub"], hub, abs_tol=1e-4)
-    assert not [k for k in spark.sparkContext._jsc.getPersistentRDDs()]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
