@@ -7,12 +7,14 @@ all extensions of a prefix; the stripe of the empty prefix holds the words and t
 largest entry of a stripe tells whether an extension subsumes the prefix.
 
 A phrase can only be frequent if both shorter phrases inside it are, so counting goes by length.
-Tasks test this in a bitmap of fixed size; a false hit costs a row, never a phrase. Stripes are split
-by their next word, as a common prefix has as many next words as the corpus has.
+Tasks test this in a bitmap of fixed size; a false hit costs a row, never a phrase. Stripes of the
+commonest prefixes are split by their next word, as they have as many next words as the corpus has.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +31,8 @@ TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 SLICE_BYTES = 4 << 20  # text whose phrases are counted together
 FILTER_BITS = 1 << 26  # bits of the bitmap of frequent phrases
-STRIPE_PARTS = 64  # parts of one prefix's stripe
+SPLIT_PREFIXES = 1 << 12  # commonest prefixes, whose stripes are split
+STRIPE_PARTS = 64  # parts of such a stripe
 WORD_PARTS = 4096  # parts of the stripe that holds single words
 
 _BITS_PER_ROW = 1 << 15  # what one row of Spark's bitmap functions holds
@@ -66,12 +69,19 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[ragged(starts, ends - starts)]))
 
 
-def slice_stripes(texts: Piece, langs: np.ndarray, salts: np.ndarray, length: int, frequent: np.ndarray | None,
-                  parts: int) -> tuple[np.ndarray, pa.Array, np.ndarray, pa.Array]:
+class Shorter(NamedTuple):
+    """What tasks know of the frequent phrases that are one word shorter."""
+
+    bitmap: np.ndarray  # FILTER_BITS bits, set at their slots
+    common: np.ndarray  # slots of the commonest
+
+
+def slice_stripes(texts: Piece, langs: np.ndarray, salts: np.ndarray, length: int,
+                  n_slots: int, shorter: Shorter | None) -> tuple[np.ndarray, pa.Array, np.ndarray, pa.Array]:
     """Language, prefix, part and counter of each stripe of phrases of ``length`` words.
 
     ``langs`` numbers each text's language and ``salts`` holds a hash per language. Phrases with a
-    shorter phrase that the bitmap ``frequent`` lacks are left out.
+    shorter phrase inside that is not frequent are left out. ``n_slots`` is the size of the bitmap.
     """
     data, starts, ends, text, follows = _words(texts)
     hasher = RangeHasher(data)
@@ -80,41 +90,46 @@ def slice_stripes(texts: Piece, langs: np.ndarray, salts: np.ndarray, length: in
     def keys(first: np.ndarray, n: int) -> np.ndarray:
         return mix(hasher(starts[first], ends[first + n - 1]) + salt[first])
 
+    def slots(key: np.ndarray) -> np.ndarray:
+        return (key % np.uint64(n_slots)).astype(np.int32)
+
     first = np.arange(len(starts))
     for k in range(length - 1):
         first = first[first + k < len(follows)]
         first = first[follows[first + k]]
-    if frequent is not None and len(first):
+    if shorter and len(first):
         known = np.zeros(len(starts), bool)
         inner = np.unique(np.concatenate([first, first + 1]))
-        bit = keys(inner, length - 1) % np.uint64(8 * len(frequent))
-        known[inner] = frequent[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+        slot = slots(keys(inner, length - 1))
+        known[inner] = shorter.bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1
         first = first[known[first] & known[first + 1]]
 
     key, example, n = np.unique(keys(first, length), return_index=True, return_counts=True)
     at = first[example]
     last = at + length - 1
     cut = np.maximum(starts[last] - 1, starts[at])  # where the prefix ends
-    part = (hasher(starts[last], ends[last]) % np.uint64(parts)).astype(np.int64)
+    split = np.isin(slots(keys(at, length - 1)), shorter.common) if shorter else True
+    parts = np.uint64(STRIPE_PARTS if shorter else WORD_PARTS)
+    part = np.where(split, hasher(starts[last], ends[last]) % parts, 0).astype(np.int64)
     prefix = mix(hasher(starts[at], cut) + salt[at]) + part.astype(np.uint64)
     order = np.argsort(prefix)
     at, last, cut, part, key, n, prefix = (x[order] for x in (at, last, cut, part, key, n, prefix))
     new = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]])) if len(at) else np.zeros(0, np.int64)
     counter = pa.ListArray.from_arrays(
         pa.array(np.append(new, len(at)).astype(np.int32)),
-        pa.StructArray.from_arrays([_strings(data, starts[last], ends[last]), pa.array(key.view(np.int64)), pa.array(n)],
-                                   names=["next", "key", "n"]))
+        pa.StructArray.from_arrays([_strings(data, starts[last], ends[last]), pa.array(slots(key)), pa.array(n)],
+                                   names=["next", "slot", "n"]))
     return langs[text[at[new]]], _strings(data, starts[at[new]], cut[new]), part[new], counter
 
 
-def stripes(docs: DataFrame, length: int, min_count: int, frequent: np.ndarray | None = None) -> DataFrame:
+def stripes(docs: DataFrame, length: int, min_count: int, shorter: Shorter | None = None) -> DataFrame:
     """``lang, prefix, part, total, extensions``: merged stripes of phrases of ``length`` words.
 
-    ``extensions`` lists ``next, key, n`` of the next words that follow at least ``min_count`` times,
+    ``extensions`` lists ``next, slot, n`` of the next words that follow at least ``min_count`` times,
     ``total`` counts all next words of the part. Stripes without extensions are left out, but for the
     empty prefix.
     """
-    parts = WORD_PARTS if length == 1 else STRIPE_PARTS
+    n_slots = FILTER_BITS
 
     def run(batches):
         for batch in batches:
@@ -125,7 +140,7 @@ def stripes(docs: DataFrame, length: int, min_count: int, frequent: np.ndarray |
             codes = lang.indices.to_numpy()
             for texts in pieces(batch.column(1), SLICE_BYTES):
                 own, prefix, part, counter = slice_stripes(
-                    texts, codes[texts.first:texts.first + len(texts)], salts, length, frequent, parts)
+                    texts, codes[texts.first:texts.first + len(texts)], salts, length, n_slots, shorter)
                 for start in range(0, len(own), 1 << 14):
                     rows = slice(start, start + (1 << 14))
                     yield pa.RecordBatch.from_arrays(
@@ -133,26 +148,25 @@ def stripes(docs: DataFrame, length: int, min_count: int, frequent: np.ndarray |
                         names=["lang", "prefix", "part", "counter"])
 
     sent = docs.select("lang", "text").mapInArrow(
-        run, "lang string, prefix string, part int, counter array<struct<next: string, key: bigint, n: bigint>>")
+        run, "lang string, prefix string, part int, counter array<struct<next: string, slot: int, n: bigint>>")
     stripe = ["lang", "prefix", "part"]
     merged = (sent.repartition(*stripe).select(*stripe, F.inline("counter"))  # what follows needs no further exchange
-              .groupBy(*stripe, "next").agg(F.min("key").alias("key"), F.sum("n").alias("n")))
-    often = F.when(F.col("n") >= min_count, F.struct("next", "key", "n"))
+              .groupBy(*stripe, "next").agg(F.min("slot").alias("slot"), F.sum("n").alias("n")))
+    often = F.when(F.col("n") >= min_count, F.struct("next", "slot", "n"))
     return (merged.groupBy(*stripe).agg(F.sum("n").alias("total"), F.collect_list(often).alias("extensions"))
             .where((F.size("extensions") > 0) | (F.col("prefix") == "")))
 
 
-def phrase_bitmap(phrases: DataFrame) -> np.ndarray:
-    """``FILTER_BITS`` bits that are set at the ``key`` of every phrase."""
-    slot = F.expr(f"cast(cast(key as decimal(20, 0)) + if(key < 0, 18446744073709551616, 0) as decimal(20, 0)) % {FILTER_BITS}").cast("bigint")
-    rows = (phrases.select(slot.alias("slot"))
-            .groupBy(F.expr(f"slot div {_BITS_PER_ROW}").alias("row"))
+def known_phrases(phrases: DataFrame) -> Shorter:
+    """Bitmap of the ``slot`` of every phrase, and the slots of the commonest; both of bounded size."""
+    rows = (phrases.groupBy(F.expr(f"slot div {_BITS_PER_ROW}").alias("row"))
             .agg(F.expr(f"bitmap_construct_agg(slot % {_BITS_PER_ROW})").alias("bits")).collect())
+    common = phrases.orderBy(F.desc("n"), "slot").limit(SPLIT_PREFIXES).select("slot").collect()
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in rows:
         start = row["row"] * (_BITS_PER_ROW // 8)
         bitmap[start:start + _BITS_PER_ROW // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
+    return Shorter(bitmap, np.array([row["slot"] for row in common], np.int32))
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
@@ -181,12 +195,12 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHR
     each time. Every count covers all texts.
     """
     read = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    bitmap, levels = None, []
+    shorter, levels = None, []
     for length in range(1, MAX_WORDS + 1):
-        found = materialize(stripes(read, length, min_count, bitmap), f"stripes-{length}")
+        found = materialize(stripes(read, length, min_count, shorter), f"stripes-{length}")
         levels.append(found)
         if length < MAX_WORDS:
-            bitmap = phrase_bitmap(found.select(F.inline("extensions")))
+            shorter = known_phrases(found.select(F.inline("extensions")))
     words = levels[0].groupBy("lang").agg(F.sum("total").alias("n"))
     phrases = None
     for length, level in enumerate(levels, 1):

@@ -37,6 +37,7 @@ def mine(rows, min_count, top):
 @pytest.mark.parametrize("bits", [1 << 26, 1 << 15])
 def test_phrases_equal_a_plain_version(spark, monkeypatch, bits):
     monkeypatch.setattr(module, "FILTER_BITS", bits)  # a small bitmap has many false hits
+    monkeypatch.setattr(module, "SPLIT_PREFIXES", 5)
     rng = random.Random(5)
     rows = []
     for k in range(250):
