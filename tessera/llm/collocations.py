@@ -31,7 +31,7 @@ TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 SLICE_BYTES = 4 << 20  # text whose phrases are counted together
 FILTER_BITS = 1 << 26  # bits of the bitmap of frequent phrases
-SPLIT_PREFIXES = 1 << 12  # commonest prefixes, whose stripes are split
+SPLIT_PREFIXES = 256  # commonest prefixes, whose stripes are split; any other has less than 0.4% of all phrases
 STRIPE_PARTS = 64  # parts of such a stripe
 WORD_PARTS = 4096  # parts of the stripe that holds single words
 
