@@ -1,15 +1,22 @@
-"""Scoring texts with a log-bilinear language model over word classes.
-
-The most frequent words are classes of their own; all other words share classes by their ending.
-The model predicts a token's class from the class before it: the score of a pair is the product
-of two learned vectors plus a bias. It is trained by noise-contrastive estimation on the pair
-counts of all training texts, with the expectation over the noise taken exactly. One matrix
-product then gives normalised log-probabilities for all classes. Within a class, a word has its
-smoothed share of the class's tokens, so probabilities over all words sum to one.
-
-Counts cover every training text. Only the head of the vocabulary, whose size is a parameter, and
-the class pairs are gathered on the driver; counts of rarer words are joined to the documents by a
-shuffle, where no key is frequent.
+"""Scoring texts with a log-bilinear language model of words in the context of words.
+
+The model predicts the class of a token from the two tokens before it. The most frequent words are
+classes of their own; all other words share classes by their ending. Every context and every class
+has a learned vector, and the product of two vectors plus a bias scores a pair. The vocabulary of
+contexts is wider than that of classes and grows with the corpus: each word that the training texts
+hold ``LEARNED`` times or more has vectors of its own, one for either position; only rarer words are
+represented by their ending.
+
+Training is noise-contrastive estimation on the pair counts of all training texts, with the
+expectation over the noise taken exactly. It first learns the vectors of the classes, a joint problem of
+fixed size, from what follows each class and each of many small groups of words. It then fits each context's vector to its own counts in Spark tasks, starting from and held
+near the vector of its class. Batched matrix products normalise every context over all classes, and the
+two positions' probabilities are mixed. Within a class, a word has its smoothed share of the class's
+tokens, so probabilities over all words sum to one.
+
+Counts cover every training text. Only the head of the vocabulary, whose size is a parameter, its
+vectors and the class pairs are gathered on the driver; counts of rarer words are joined to the
+documents by a shuffle, where no key is frequent.
 """
 
 from __future__ import annotations
@@ -22,13 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bytetext import LOWER_CODES, Piece, RangeHasher, group_sums, owners, pieces, words
-from tessera.llm.columns import with_text_columns
+from tessera.llm.columns import map_groups, with_text_columns
 from tessera.llm.hashtable import HashTable
 from tessera.session import materialize
 
 FREQUENT = 512  # words that are classes of their own
 ENDINGS = 128  # classes of all other words
 HEAD = 1 << 17  # words whose counts every task holds
+LEARNED = 16  # occurrences that give a word of the head vectors of its own as a context
+BUCKETS = 1024  # groups of contexts from which the classes' vectors are learned, beside the classes
+NOISE = 10  # noise pairs for each observed pair
+NEAREST = 0.8  # weight of the word right before a token; the rest goes to the one before that
 
 _END = 0  # class of the token that ends a text, and context of the first word
 _END_KEY = np.uint64(0x5EED)
@@ -86,6 +97,8 @@ class Head(NamedTuple):
     n_distinct: int
     class_tokens: np.ndarray
     class_distinct: np.ndarray
+    contexts: np.ndarray  # of each token: its class, or a number of its own after all classes
+    parents: np.ndarray  # class of each context
 
     def table(self) -> HashTable:
         table = HashTable(2 * len(self.keys))
@@ -109,52 +122,85 @@ def vocabulary_head(totals: DataFrame) -> Head:
     np.subtract.at(distinct, kinds[own], 1)
     kinds[own] = 1 + np.arange(len(own))
     tokens[kinds[own]], distinct[kinds[own]] = counts[own], 1
-    return Head(top["key"].to_numpy(np.int64).view(np.uint64), counts, kinds, n_tokens, n_distinct, tokens, distinct)
+    contexts = kinds.copy()
+    learned = np.flatnonzero((kinds > FREQUENT) & (counts >= LEARNED))
+    contexts[learned] = _CLASSES + np.arange(len(learned))
+    return Head(top["key"].to_numpy(np.int64).view(np.uint64), counts, kinds, n_tokens, n_distinct, tokens, distinct,
+                contexts, np.concatenate([np.arange(_CLASSES), kinds[learned]]))
 
 
 def _classified(texts: Piece, head: Head, table: HashTable):
+    """Keys, places in the head, classes and both contexts of all tokens, and where texts begin."""
     keys, kinds, offsets = _tokens(texts)
     at = table.get(keys)
-    kinds = np.where(at >= 0, head.kinds[at] if len(head.kinds) else kinds, kinds)
-    previous = np.concatenate([[_END], kinds[:-1]])  # every text follows the end of another
-    return keys, at, kinds, previous, offsets
+    contexts = kinds
+    if len(head.keys):
+        kinds, contexts = (np.where(at >= 0, known[at], kinds) for known in (head.kinds, head.contexts))
+    nearest = np.concatenate([[_END], contexts[:-1]])  # every text follows the end of another
+    second = np.concatenate([[_END], nearest[:-1]])
+    second[offsets[:-1]] = _END
+    return keys, at, kinds, (nearest, second), offsets
 
 
-def pair_counts(training: DataFrame, head: Head) -> np.ndarray:
-    """How often each class follows each other, over all training texts."""
+def pair_counts(training: DataFrame, head: Head) -> DataFrame:
+    """``context, kind, n``: how often each class follows each context, over all training texts.
+
+    Contexts two tokens back are numbered after those right before the token.
+    """
+    n_contexts = len(head.parents)
+
     def run(batches):
-        table, seen = head.table(), np.zeros(_CLASSES * _CLASSES, np.int64)
+        table = head.table()
         for batch in batches:
+            parts = []
             for texts in pieces(batch.column(0)):
-                _, _, kinds, previous, _ = _classified(texts, head, table)
-                seen += np.bincount(previous * _CLASSES + kinds, minlength=len(seen))
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["pair", "n"])
+                _, _, kinds, contexts, _ = _classified(texts, head, table)
+                pairs = np.concatenate([(context + k * n_contexts) * _CLASSES + kinds for k, context in enumerate(contexts)])
+                parts.append(np.unique(pairs, return_counts=True))
+            if parts:
+                pairs, counts = _add_up(*(np.concatenate(column) for column in zip(*parts, strict=True)))
+                for start in range(0, len(pairs), 1 << 16):
+                    part = slice(start, start + (1 << 16))
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[part]), pa.array(counts[part])], names=["pair", "n"])
+
+    counted = training.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return counted.select(F.expr(f"cast(pair div {_CLASSES} as int)").alias("context"),
+                          F.expr(f"cast(pair % {_CLASSES} as int)").alias("kind"), "n")
+
+
+class ClassVectors(NamedTuple):
+    """Vectors of the classes as contexts and as followers, the followers' biases and noise shares."""
 
-    rows = (training.select("text").mapInArrow(run, "pair bigint, n bigint")
-            .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(_CLASSES * _CLASSES)
-    counts[rows["pair"]] = rows["n"]
-    return counts.reshape(_CLASSES, _CLASSES)
+    left: np.ndarray
+    right: np.ndarray
+    bias: np.ndarray
+    share: np.ndarray
 
 
-def train_log_bilinear(counts: np.ndarray, size: int = 32, noise: int = 10, steps: int = 250,
-                       rate: float = 0.05) -> np.ndarray:
-    """Natural log-probabilities of each class (column) after each class (row).
+def log_normalisers(left: np.ndarray, vectors: ClassVectors) -> np.ndarray:
+    """Natural logarithm of the sum over all classes of each context's exponentiated scores."""
+    scores = left @ vectors.right.T + vectors.bias
+    top = scores.max(1)
+    return top + np.log(np.exp(scores - top[:, None]).sum(1))
+
+
+def train_log_bilinear(counts: np.ndarray, size: int = 32, noise: int = NOISE, steps: int = 250,
+                       rate: float = 0.05) -> ClassVectors:
+    """Learn vectors from how often each class (column) follows each context (row).
 
     Noise-contrastive estimation: the model learns to tell observed pairs from ``noise`` times as
     many pairs whose second class is drawn by frequency alone. As the counts are at hand, each step
-    uses the exact expectation instead of samples. Rows end normalised by one softmax.
+    uses the exact expectation instead of samples.
     """
     rng = np.random.default_rng(7)
-    n = len(counts)
+    m, n = counts.shape
     share = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * n)
     context = counts.sum(1, keepdims=True)
     total = max(counts.sum(), 1.0)
     positive = (counts / total).astype(np.float32)
     negative = (noise * context * share / total).astype(np.float32)
     offset = np.log(noise * share).astype(np.float32)
-    weights = [rng.normal(0, 0.1, (n, size)).astype(np.float32), rng.normal(0, 0.1, (n, size)).astype(np.float32),
+    weights = [rng.normal(0, 0.1, (m, size)).astype(np.float32), rng.normal(0, 0.1, (n, size)).astype(np.float32),
                np.log(share).astype(np.float32)]
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
     # Rare contexts weigh little in the objective; scaling by their square root evens out the steps.
@@ -168,10 +214,69 @@ def train_log_bilinear(counts: np.ndarray, size: int = 32, noise: int = 10, step
             second[k] += 0.01 * (gradient * gradient - second[k])
             speed = rate * min(1.0, 2 - 2 * step / steps)
             weights[k] = weights[k] - speed * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-    left, right, bias = weights
-    scores = left @ right.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return ClassVectors(*weights, share.astype(np.float32))
+
+
+def fit_contexts(counts: np.ndarray, start: np.ndarray, vectors: ClassVectors, noise: int = NOISE, steps: int = 5,
+                 hold: float = 2.0) -> np.ndarray:
+    """Fit one vector for each row of follower ``counts``, with the followers' vectors fixed.
+
+    Each row is a small problem of its own: Newton steps on the noise-contrastive objective, in which
+    ``hold`` draws the vector towards ``start``, so that few counts change it little.
+    """
+    size = start.shape[1]
+    squares = (vectors.right[:, :, None] * vectors.right[:, None, :]).reshape(len(vectors.right), -1)
+    offset = vectors.bias - np.log(noise * vectors.share)
+    drawn = noise * counts.sum(1, keepdims=True) * vectors.share
+    both, left = counts + drawn, start.copy()
+    for _ in range(steps):
+        real = 1 / (1 + np.exp(-np.clip(left @ vectors.right.T + offset, -30, 30)))
+        slope = (counts - both * real) @ vectors.right - hold * (left - start)
+        bend = ((both * real * (1 - real)) @ squares).reshape(-1, size, size) + hold * np.eye(size, dtype=np.float32)
+        step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
+        length = np.linalg.norm(step, axis=1, keepdims=True)
+        left += step * np.minimum(1, 2 / np.maximum(length, 1e-9))  # a far start must not overshoot
+    return left
+
+
+def context_vectors(pairs: DataFrame, head: Head, vectors: ClassVectors) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and normalisers of all contexts, for either position."""
+    n_contexts, size = len(head.parents), vectors.left.shape[1]
+
+    def make():
+        def fit(contexts, kinds, n):
+            found, rows = np.unique(contexts, return_inverse=True)
+            counts = np.zeros((len(found), _CLASSES), np.float32)
+            counts[rows, kinds] = n
+            left = fit_contexts(counts, vectors.left[head.parents[found % n_contexts]], vectors)
+            lists = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * size, left.astype(np.float32).ravel())
+            return [found, lists, log_normalisers(left, vectors).astype(np.float32)]
+        return fit
+
+    rows = map_groups(pairs.withColumn("own", F.col("context")).select("context", "own", "kind", "n"), ["context"], ["kind"],
+                      "own int, vector array<float>, normaliser float", make, together=True).toArrow().combine_chunks()
+    left = np.tile(vectors.left[head.parents], (2, 1))
+    normalisers = np.tile(log_normalisers(vectors.left, vectors)[head.parents], 2)
+    if rows.num_rows:
+        own = rows["own"].to_numpy()
+        left[own] = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        normalisers[own] = rows["normaliser"].to_numpy()
+    return left.reshape(2, n_contexts, size), normalisers.reshape(2, n_contexts)
+
+
+def grouped_pairs(pairs: DataFrame, head: Head) -> np.ndarray:
+    """How often each class follows each class and, in further rows, each group of contexts.
+
+    Words of one ending fall into different groups, which tells apart classes that follow the same endings.
+    """
+    parents = pairs.sparkSession.createDataFrame(pa.table({
+        "context": pa.array(np.arange(len(head.parents)), pa.int32()), "row": pa.array(head.parents, pa.int32())}))
+    by_class = pairs.join(F.broadcast(parents), "context").select("row", "kind", "n")
+    by_group = pairs.select((F.lit(_CLASSES) + F.col("context") % BUCKETS).cast("int").alias("row"), "kind", "n")
+    rows = by_class.unionByName(by_group).groupBy("row", "kind").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((_CLASSES + BUCKETS, _CLASSES))
+    counts[rows["row"].to_numpy(), rows["kind"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
 def scored_texts(docs: DataFrame) -> DataFrame:
@@ -185,7 +290,10 @@ def scored_texts(docs: DataFrame) -> DataFrame:
     training = docs.where(~held_out)
     totals = materialize(token_totals(training), "token-totals")
     head = vocabulary_head(totals)
-    follow = (train_log_bilinear(pair_counts(training, head)) / np.log(10)).astype(np.float32)
+    pairs = materialize(pair_counts(training, head), "context-pairs")
+    vectors = train_log_bilinear(grouped_pairs(pairs, head))
+    vectors = vectors._replace(left=vectors.left[:_CLASSES])
+    left, normalisers = context_vectors(pairs, head, vectors)
     within = np.log10(head.class_tokens + 0.5 * (head.class_distinct + 1))
     every = np.log10(head.n_tokens + 0.5 * (head.n_distinct + 1))
 
@@ -193,9 +301,12 @@ def scored_texts(docs: DataFrame) -> DataFrame:
         table, logs = head.table(), np.append(np.log10(head.counts + 0.5), 0.0)  # -1: a rarer word, added later
 
         def run(texts: Piece):
-            keys, at, kinds, previous, offsets = _classified(texts, head, table)
+            keys, at, kinds, contexts, offsets = _classified(texts, head, table)
+            right, bias = vectors.right[kinds], vectors.bias[kinds]
+            near, far = (np.exp(np.einsum("ij,ij->i", left[k][context], right) + bias - normalisers[k][context])
+                         for k, context in enumerate(contexts))
             shared = (kinds > FREQUENT)  # words whose class holds other words too
-            score = follow[previous, kinds].astype(np.float64) + np.where(shared, logs[at] - within[kinds], 0.0)
+            score = np.log10(NEAREST * near.astype(np.float64) + (1 - NEAREST) * far) + np.where(shared, logs[at] - within[kinds], 0.0)
             rare = at < 0
             ends = np.concatenate([[0], np.cumsum(rare)])[offsets]
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[rare].view(np.int64)))

@@ -10,7 +10,7 @@ import corpus_pipeline
 import numpy as np
 
 from tessera.llm.byte_bpe import parse_ranks
-from tessera.llm.language_model import scored_texts, train_log_bilinear
+from tessera.llm.language_model import fit_contexts, log_normalisers, scored_texts, train_log_bilinear
 from tessera.llm.queries import tokenizer_file
 from tessera.llm.rule_ensemble import scored_documents
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, made_up_words
@@ -33,7 +33,40 @@ def test_baseline_is_exact_and_the_model_beats_it(spark):
 
 def test_class_probabilities_are_normalised():
     counts = np.random.default_rng(1).poisson(3, (20, 20)).astype(float)
-    assert np.allclose(np.exp(train_log_bilinear(counts)).sum(1), 1, atol=1e-5)
+    vectors = train_log_bilinear(counts)
+    scores = vectors.left @ vectors.right.T + vectors.bias - log_normalisers(vectors.left, vectors)[:, None]
+    assert np.allclose(np.exp(scores).sum(1), 1, atol=1e-5)
+
+
+def test_context_vectors_are_the_best_ones():
+    """No small change of a fitted vector raises its objective, computed pair by pair."""
+    rng = np.random.default_rng(2)
+    vectors = train_log_bilinear(rng.poisson(2, (15, 15)).astype(float), size=4)
+    counts, start = rng.poisson([[0.2], [3], [40]], (3, 15)).astype(float), vectors.left[:3].astype(float)
+    fitted = fit_contexts(counts, start, vectors, noise=10, steps=30, hold=2.0)
+
+    def objective(row, left):
+        total = -sum((a - b) ** 2 for a, b in zip(left, start[row], strict=True))
+        for k, n in enumerate(counts[row]):
+            drawn = 10 * float(vectors.share[k])
+            odds = math.exp(float(left @ vectors.right[k]) + float(vectors.bias[k])) / drawn
+            total += n * math.log(odds / (1 + odds)) - drawn * counts[row].sum() * math.log(1 + odds)
+        return total
+
+    for row in range(3):
+        best = objective(row, fitted[row])
+        assert all(objective(row, fitted[row] + change) < best for change in 0.01 * np.vstack([np.eye(4), -np.eye(4)]))
+
+
+def test_the_word_before_a_rare_word_matters(spark):
+    """Two context words with one ending, both too rare for a class of their own, predict different classes."""
+    common = [w + "x" for w in made_up_words(600, 5, 10**6)]  # 600 words that are more frequent than the rest
+    around = " ".join(common[:2])  # the same neighbours on both sides, so that only the pair itself differs
+    texts = [" ".join([*common, *common, around, "obbat sunny", around, "dorrat cloud", around]) for _ in range(60)]
+    texts += [f"{around} {pair} {around}" for pair in ("obbat sunny", "dorrat sunny", "obbat cloud", "dorrat cloud")]
+    rows = {r.doc_id: r.score for r in scored_texts(documents(spark, texts).select("doc_id", "text")).collect()}
+    n = len(texts) - 3
+    assert rows[n] > rows[n + 1] + 0.1 and rows[n + 3] > rows[n + 2] + 0.1
 
 
 def test_rules_tell_noise_from_prose(spark):
