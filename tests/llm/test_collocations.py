@@ -54,5 +54,11 @@ def test_phrases_equal_a_plain_version(spark, monkeypatch, bits):
     assert len(got) == len(want) > 100
 
 
+def test_words_that_are_names_of_languages(spark):
+    rows = [("de", "wie fr heute"), ("fr", "plus de temps")] * 7
+    table = spark.createDataFrame([(1, text, lang, "made-up", 0) for lang, text in rows], DOCUMENTS).coalesce(1)
+    assert {tuple(r) for r in collocations(table, 6, 70).collect()} == mine(rows, 6, 70)
+
+
 def test_empty_table_has_no_phrases(spark):
     assert collocations(documents(spark, [])).count() == 0
