@@ -4,8 +4,10 @@ import math
 
 from pyspark.sql import functions as F
 
+from tessera.operators import graph as G
 from tessera.operators.classify import predict_hinge
 from tessera.plans import citations, conn, links, mail, news, ratings, wiki
+from tessera.session import materialize
 from tessera.sources.keyed_table import KeyedTable
 from tessera.sources.records import citation_topics, link_pairs
 
@@ -90,3 +92,15 @@ def test_malformed_citations_drop(spark):
             (2, f"<R>{topic}</R>"), (3, None), (4, '<R><DescriptorName MajorTopicYN="N">D</DescriptorName></R>')]
     got = citation_topics(spark.createDataFrame(rows, "byte_pos bigint, xml string")).collect()
     assert sorted(((r.byte_pos, r.pmid, r.topics) for r in got)) == [(0, 7, ["A & B"]), (2, None, ["A & B"])]
+
+
+def test_page_ranks_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def cut(df, name="ranks"):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+    monkeypatch.setattr(G, "_cut", cut)
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 2), ("c", "a", 1)], "src string, dst string, n bigint")
+    assert G.pagerank(edges, tol=0.05).count() == 3
+    assert len(plans) > 1 and not any("LeftOuter, BuildRight" in plan for plan in plans)
