@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classify as C
 from tessera.operators import text as T
-from tessera.operators.relational import concat_by_key
+from tessera.operators.relational import concat_by_key, few_partitions
 from tessera.session import materialize
 from tessera.sources import records
 from tessera.sources.files import file_name, read_whole_files
@@ -99,7 +99,7 @@ def spam_examples(spark: SparkSession, folder: str, n_buckets: int = HASH_BUCKET
 
 def spam_filter_models(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy and squared error of logistic, naive Bayes and tree spam filters."""
-    data = spam_examples(spark, folder).persist()
+    data = few_partitions(spam_examples(spark, folder)).persist()
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     names = list(SPAM_FILTERS)

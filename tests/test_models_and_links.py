@@ -2,8 +2,10 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import classify as C
 from tessera.operators import graph as G
 from tessera.operators.classify import predict_hinge
 from tessera.plans import citations, conn, links, mail, news, ratings, wiki
@@ -104,3 +106,25 @@ def test_page_ranks_are_not_broadcast(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 2), ("c", "a", 1)], "src string, dst string, n bigint")
     assert G.pagerank(edges, tol=0.05).count() == 3
     assert len(plans) > 1 and not any("LeftOuter, BuildRight" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job", [mail.spam_filter_models])
+def test_mail_filters_train_on_few_partitions(spark, tmp_path, monkeypatch, job):
+    seen = []
+
+    def fit(train):
+        seen.append(train.rdd.getNumPartitions())
+        return C.fit_naive_bayes(train)
+    monkeypatch.setattr(mail, "SPAM_FILTERS", {"naive_bayes": fit})
+    # Made-up mails, one in a file of its own each.
+    files = [(f"mail/{kind}/{i}.txt", f"Subject: {kind}\r\nword{i}") for kind in ("ham", "spam", "new") for i in range(20)]
+    spark.createDataFrame(files, "path string, content string").repartition(60).write.parquet(str(tmp_path / "mail_files.parquet"))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "1000")
+        assert job(spark, str(tmp_path)).count() > 0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
