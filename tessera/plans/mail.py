@@ -123,7 +123,7 @@ def unsorted_mail_triage(spark: SparkSession, folder: str) -> DataFrame:
     """
     accuracy = {r["model"]: r["accuracy"] or 0.0 for r in spam_filter_models(spark, folder).collect()}
     best = max(SPAM_FILTERS, key=accuracy.get)
-    training = mail_vectors(mail_corpus(spark, folder)).persist()
+    training = few_partitions(mail_vectors(mail_corpus(spark, folder))).persist()
     model = SPAM_FILTERS[best](training)
     training.unpersist()
     is_sorted = F.col("path").startswith("mail/ham/") | F.col("path").startswith("mail/spam/")

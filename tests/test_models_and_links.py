@@ -108,7 +108,7 @@ def test_page_ranks_are_not_broadcast(spark, monkeypatch):
     assert len(plans) > 1 and not any("LeftOuter, BuildRight" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("job", [mail.spam_filter_models])
+@pytest.mark.parametrize("job", [mail.spam_filter_models, mail.unsorted_mail_triage])
 def test_mail_filters_train_on_few_partitions(spark, tmp_path, monkeypatch, job):
     seen = []
 
