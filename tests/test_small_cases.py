@@ -233,6 +233,26 @@ def test_online_hinge_matches_a_local_replay(spark):
     assert [h["n_train"] for h in history] == [2, 4, 6]
 
 
+def test_online_hinge_keeps_weights_off_the_driver(spark, monkeypatch):
+    """Sixty batches change the same 40 weights: the driver gets them once, not once for every batch."""
+    from tessera.operators.classify import online_hinge_model
+
+    n = 130  # made-up examples: the first ten are held out, the others train in pairs
+    feats = spark.createDataFrame([(i, (7 * i + j) % 40, 0.5) for i in range(n) for j in range(4)], "newid long, bucket int, value double")
+    examples = spark.createDataFrame([(i, i, i % 2, (i - 10) // 2 if i >= 10 else None) for i in range(n)],
+                                     "newid long, idx long, label int, batch_id int")
+    taken = []
+    for name in ("collect", "toPandas"):
+        def spy(self, whole=getattr(type(feats), name)):
+            rows = whole(self)
+            taken.append(len(rows))
+            return rows
+        monkeypatch.setattr(type(feats), name, spy)
+    history, weights = online_hinge_model(spark, feats, examples, spark.createDataFrame([(i,) for i in range(10)], "newid long"), n_buckets=64)
+    assert len(history) == 60 and 20 < len(weights) <= 41
+    assert sum(taken) < 300
+
+
 def test_parse_numbers_strict_and_lenient(spark):
     import pytest
 
