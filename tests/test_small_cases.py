@@ -298,3 +298,19 @@ def test_minibatch_hinge_matches_a_local_replay(spark):
         scores = x[6:] @ w + bias * BIAS_FEATURE
         expected.append(float(np.mean((scores > 0) == (y[6:] > 0))))
     assert [h["accuracy"] for h in history] == expected
+
+
+def test_wiki_texts_are_cleaned_a_few_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tessera.plans.wiki import cut_nested
+
+    markup = pa.array([None, "", "a{{b{{c}}}}d"] + ["{{x}}" + "word " * 2000] * 3000)
+    tracemalloc.start()
+    cleaned = cut_nested(markup)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cleaned[:4].to_pylist() == [None, "", "ad", "word " * 2000] and len(cleaned) == len(markup)
+    assert peak < 3_000_000  # the texts hold 30 MB
