@@ -314,3 +314,15 @@ def test_wiki_texts_are_cleaned_a_few_at_a_time():
     tracemalloc.stop()
     assert cleaned[:4].to_pylist() == [None, "", "ad", "word " * 2000] and len(cleaned) == len(markup)
     assert peak < 3_000_000  # the texts hold 30 MB
+
+
+def test_two_means_caches_vectors_only(spark, monkeypatch):
+    from tessera.plans import conn
+
+    record = "0,tcp,http,SF," + ",".join(["{}"] * 37) + ",normal."
+    lines = spark.createDataFrame([(i, record.format(*[i % 5] * 37)) for i in range(20)], "line_no long, line string")
+    seen, fit = [], conn.K.fit_kmeans
+    monkeypatch.setattr(conn, "load_table", lambda *_: lines)
+    monkeypatch.setattr(conn.K, "fit_kmeans", lambda df, k: seen.append(df.columns) or fit(df, k))
+    assert sum(r.n for r in conn.conn_kmeans_labels(spark, "").collect()) == 20
+    assert seen == [["vec"]]
