@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import collocations as module
+from tessera.llm.bytetext import pieces
 from tessera.llm.collocations import collocations
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, made_up_words
 
@@ -62,3 +65,11 @@ def test_words_that_are_names_of_languages(spark):
 
 def test_empty_table_has_no_phrases(spark):
     assert collocations(documents(spark, [])).count() == 0
+
+
+def test_next_words_of_a_prefix_travel_as_one_string():
+    texts = next(pieces(pa.array(["a b a c", "A b. a"])))
+    stripes = module.slice_stripes(texts, np.zeros(2, int), np.zeros(1, np.uint64), 2, 1 << 10,
+                                   module.Shorter(np.full(1 << 7, 255, np.uint8), np.zeros(0, np.int32)))
+    sent = {prefix: dict(zip(words.split("\n"), counts)) for prefix, words, counts in zip(*(column.to_pylist() for column in (stripes[1], stripes[3], stripes[4])))}
+    assert sent == {"a": {"b": 2, "c": 1}, "b": {"a": 1}}
