@@ -108,6 +108,15 @@ def test_page_ranks_are_not_broadcast(spark, monkeypatch):
     assert len(plans) > 1 and not any("LeftOuter, BuildRight" in plan for plan in plans)
 
 
+def test_features_are_not_broadcast(spark):
+    examples = spark.createDataFrame([(1,), (2,)], "newid long")
+    feats = spark.createDataFrame([(1, 5, 0.5), (3, 6, 1.0)], "newid long, bucket int, value double")
+    inner, left = C.features_of(examples, feats, "newid"), C.features_of(examples, feats, "newid", "left")
+    assert [tuple(r) for r in inner.collect()] == [(1, 5, 0.5)]
+    assert sorted(tuple(r) for r in left.collect()) == [(1, 5, 0.5), (2, None, None)]
+    assert not any("Broadcast" in joined._jdf.queryExecution().executedPlan().toString() for joined in (inner, left))
+
+
 @pytest.mark.parametrize("job", [mail.spam_filter_models, mail.unsorted_mail_triage])
 def test_mail_filters_train_on_few_partitions(spark, tmp_path, monkeypatch, job):
     seen = []
