@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classify as C
 from tessera.operators import graph as G
+from tessera.operators import text as T
 from tessera.operators.classify import predict_hinge
 from tessera.plans import citations, conn, links, mail, news, ratings, wiki
 from tessera.session import materialize
@@ -117,6 +118,14 @@ def test_features_are_not_broadcast(spark):
     assert not any("Broadcast" in joined._jdf.queryExecution().executedPlan().toString() for joined in (inner, left))
 
 
+def test_document_vectors_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1,), (2,)], "newid long")
+    weights = spark.createDataFrame([(1, 4, 0.5), (1, 2, 1.0)], "newid long, term_id int, weight double")
+    vectors = T.document_vectors(weights, docs, "newid", 9)
+    assert sorted(tuple(r) for r in vectors.collect()) == [(1, 9, [2, 4], [1.0, 0.5]), (2, 9, [], [])]
+    assert "Broadcast" not in vectors._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [mail.spam_filter_models, mail.unsorted_mail_triage])
 def test_mail_filters_train_on_few_partitions(spark, tmp_path, monkeypatch, job):
     seen = []
