@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import classify as C
+from tessera.operators import cluster as K
 from tessera.operators import graph as G
 from tessera.operators import text as T
 from tessera.operators.classify import predict_hinge
@@ -126,6 +127,19 @@ def test_document_vectors_are_not_broadcast(spark):
     assert "Broadcast" not in vectors._jdf.queryExecution().executedPlan().toString()
 
 
+def test_two_means_trains_on_bounded_partitions(spark, sf001, monkeypatch):
+    seen, fit = [], K.fit_kmeans
+
+    def watched(train, k):
+        seen.append(train.rdd.getNumPartitions())
+        return fit(train, k)
+    monkeypatch.setattr(K, "fit_kmeans", watched)
+    monkeypatch.setattr(K, "VALUES_PER_PARTITION", 5_000)
+    n_lines = spark.read.parquet(f"{sf001}/conn_lines.parquet").count()
+    assert conn.conn_kmeans_labels(spark, sf001).agg(F.sum("n")).first()[0] == conn.conn_labeled_points(spark, sf001).count()
+    assert seen == [-(-n_lines * conn.N_FEATURES // 5_000)] and seen[0] > 4
+
+
 @pytest.mark.parametrize("job", [mail.spam_filter_models, mail.unsorted_mail_triage])
 def test_mail_filters_train_on_few_partitions(spark, tmp_path, monkeypatch, job):
     seen = []
